@@ -29,8 +29,10 @@ from accountscope.llm.keys import maybe_in, not_in
 from accountscope.llm.ngrams import mixed, ngram_set
 
 MAX_HASHES = 100
-#: N-grams in a block; two blocks are compared in one task.
+#: N-grams in a block, about; two blocks are compared in one task.
 BLOCK_NGRAMS = 400_000
+#: Steps from bucket to bucket over which texts are drawn into one block.
+BLOCK_STEPS = 2
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -69,7 +71,8 @@ def near_duplicates(
         F.min(F.struct("id", "text_md5")).alias("first"), F.count("*").alias("size")
     )
     sets = written(sets, "sets")
-    candidates = written(_blocks(signed, sets), "candidates")
+    shared = written(_shared_bands(signed, sets), "shared_bands")
+    candidates = written(_blocks(shared), "candidates")
     links = written(_links(texts, candidates, n, similarity), "links")
 
     component = connected_components(links, "set_hash", "linked")
@@ -129,25 +132,41 @@ def signer(n: int, bands: int, rows: int) -> Callable:
     return sign
 
 
-def _blocks(signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Classes with candidates: set_hash, first, size, bands, block, and the blocks to compare theirs with.
-
-    A class goes to the block of its fullest band bucket.  Buckets with more than
-    ``BLOCK_NGRAMS`` n-grams are spread over several blocks.
-    """
+def _shared_bands(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """set_hash, first, size, n_grams, band, n: a row for each band of a class that ``n`` > 1 classes have."""
     same = signed["id"].eqNullSafe(sets["first.id"]) & (signed["text_md5"] == sets["first.text_md5"])
     one_each = (
         signed.join(sets, (signed["set_hash"] == sets["set_hash"]) & same)
         .select(sets["set_hash"], "first", "size", "n_grams", "bands")
         .dropDuplicates(["set_hash"])
     )
-    banded = one_each.select("set_hash", "n_grams", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_grams").alias("grams")).where("n > 1")
-    members = banded.join(buckets, "band").select("set_hash", "band", "n", "grams")
-    homes = members.groupBy("set_hash").agg(F.max(F.struct("n", "band", "grams")).alias("home"), F.collect_list("band").alias("shared"))
-    part = F.pmod(F.xxhash64("set_hash"), F.ceil(F.col("home.grams") / BLOCK_NGRAMS))
-    return one_each.drop("bands").join(homes, "set_hash").select(
-        "set_hash", "first", "size", F.col("shared").alias("bands"), F.xxhash64("home.band", part).alias("block")
+    banded = one_each.select("set_hash", "first", "size", "n_grams", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    return banded.join(buckets, "band")
+
+
+def _blocks(shared: DataFrame) -> DataFrame:
+    """Classes with candidates: set_hash, first, size, bands and block.
+
+    A class starts in its fullest band bucket and moves to the fullest one that any class
+    in that bucket has, so that candidates mostly meet in one block.  Buckets that gather
+    more than ``BLOCK_NGRAMS`` n-grams are spread over several blocks.
+    """
+    classes = shared.groupBy("set_hash").agg(
+        F.first("first").alias("first"),
+        F.first("size").alias("size"),
+        F.first("n_grams").alias("n_grams"),
+        F.collect_list("band").alias("bands"),
+        F.max(F.struct("n", "band")).alias("home"),
+    )
+    for _ in range(BLOCK_STEPS):
+        homes = classes.select("set_hash", "home")
+        fullest = shared.join(homes, "set_hash").groupBy(F.col("band").alias("_band")).agg(F.max("home").alias("_home"))
+        classes = classes.join(fullest, F.col("home.band") == F.col("_band")).drop("home", "_band").withColumnRenamed("_home", "home")
+    loads = classes.groupBy(F.col("home.band").alias("_band")).agg(F.sum("n_grams").alias("grams"))
+    part = F.pmod(F.xxhash64("set_hash"), F.ceil(F.col("grams") / BLOCK_NGRAMS))
+    return classes.join(loads, F.col("home.band") == F.col("_band")).select(
+        "set_hash", "first", "size", "bands", F.xxhash64("_band", part).alias("block")
     )
 
 
