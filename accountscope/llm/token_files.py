@@ -127,10 +127,11 @@ def read_token_files(spark: SparkSession, folder: str, document: int | None = No
 
 
 def _trained(texts: DataFrame, kind: type[PieceTable], model: bytes, width: int) -> bytes:
-    """A dictionary from the texts with the lowest hashes; empty where there are too few to train one."""
-    short = texts.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES)).select("text")
-    rows = short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()
+    """A dictionary from an even sample of short texts; empty where there are too few to train one."""
+    one_in = max(1, texts.count() // SAMPLE_TEXTS)
+    chosen = texts.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES) & (F.pmod(F.xxhash64("id", "text"), F.lit(one_in)) == 0))
     table = worker_table(kind, model)
+    rows = chosen.select("text").limit(2 * SAMPLE_TEXTS).collect()
     samples = [np.frombuffer(table.token_bytes(r.text), "<u4").astype(f"<u{width}").tobytes() for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

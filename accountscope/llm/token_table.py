@@ -19,6 +19,8 @@ MAX_PIECE_CHARS = 200
 
 #: A text without these is cut at each space.
 NOT_PLAIN = ["\0", *(c + " " for c in map(chr, range(0x3001)) if c.isspace())]
+#: Between a letter and what is neither letter nor digit, byte-level BPE always splits.
+WORD_END = re.compile(r"(?<=[^\W\d_])(?=\W)")
 MARK = "▁"  # what sentencepiece writes for a space
 
 _TABLES: dict[tuple[str, int], PieceTable] = {}
@@ -80,7 +82,8 @@ class ByteLevelTable(PieceTable):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model.decode())
-        if any(c.isspace() for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content):
+        self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(c.isspace() for content in self._special for c in content):
             raise ValueError("this tokenizer has special tokens that cross words")
 
     def split(self, text: str) -> list[str]:
@@ -88,6 +91,16 @@ class ByteLevelTable(PieceTable):
             return re.split(r"(?<=\S)(?= )", text)
         return text.replace(" ", "\0 ").split("\0")
 
+    def __missing__(self, piece: str) -> bytes:
+        """Words with marks behind them are rare as a whole; their parts are mostly known."""
+        parts = WORD_END.split(piece)
+        if len(parts) == 1 or any(map(piece.__contains__, self._special)):
+            return super().__missing__(piece)
+        ids = b"".join(map(self.__getitem__, parts))
+        if len(self) < MAX_PIECES // 2 and len(piece) <= MAX_PIECE_CHARS:
+            self[piece] = ids
+        return ids
+
     def encode(self, piece: str) -> list[int]:
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
