@@ -3,7 +3,7 @@
 A text is cut where no token can cross: before a space that follows another
 character.  Token ids of the pieces are looked up in a table, and the tokenizer runs
 only on pieces that the table lacks.  The result equals encoding the whole text.
-Tables live as long as the Python worker and take up to ``MAX_PIECES`` pieces, which
+Tables live as long as the Python worker and take up to ``max_pieces`` pieces, which
 bounds their memory.  Pieces met later are encoded each time they occur.
 """
 
@@ -13,14 +13,11 @@ import os
 import re
 from array import array
 
-MAX_PIECES = 500_000
 #: Longer pieces are not kept.
 MAX_PIECE_CHARS = 200
 
 #: A text without these is cut at each space.
 NOT_PLAIN = ["\0", *(c + " " for c in map(chr, range(0x3001)) if c.isspace())]
-#: Between a letter and what is neither letter nor digit, byte-level BPE always splits.
-WORD_END = re.compile(r"(?<=[^\W\d_])(?=\W)")
 MARK = "▁"  # what sentencepiece writes for a space
 
 _TABLES: dict[tuple[str, int], PieceTable] = {}
@@ -29,6 +26,8 @@ _TABLES: dict[tuple[str, int], PieceTable] = {}
 class PieceTable(dict):
     """Piece -> token ids as little-endian unsigned 32-bit integers, filled as pieces are met."""
 
+    max_pieces = 300_000
+
     def split(self, text: str) -> list[str]:
         raise NotImplementedError
 
@@ -37,7 +36,7 @@ class PieceTable(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("I", self.encode(piece)).tobytes()
-        if len(self) < MAX_PIECES and len(piece) <= MAX_PIECE_CHARS:
+        if len(self) < self.max_pieces and len(piece) <= MAX_PIECE_CHARS:
             self[piece] = ids
         return ids
 
@@ -76,14 +75,15 @@ class SentencePieceTable(PieceTable):
 class ByteLevelTable(PieceTable):
     """For byte-level BPE of the tokenizers library, whose split keeps a space with the word after it."""
 
+    max_pieces = 700_000  # its library is slow on single words
+
     def __init__(self, model: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model.decode())
-        self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        if any(c.isspace() for content in self._special for c in content):
+        if any(c.isspace() for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content):
             raise ValueError("this tokenizer has special tokens that cross words")
 
     def split(self, text: str) -> list[str]:
@@ -91,16 +91,6 @@ class ByteLevelTable(PieceTable):
             return re.split(r"(?<=\S)(?= )", text)
         return text.replace(" ", "\0 ").split("\0")
 
-    def __missing__(self, piece: str) -> bytes:
-        """Words with marks behind them are rare as a whole; their parts are mostly known."""
-        parts = WORD_END.split(piece)
-        if len(parts) == 1 or any(map(piece.__contains__, self._special)):
-            return super().__missing__(piece)
-        ids = b"".join(map(self.__getitem__, parts))
-        if len(self) < MAX_PIECES // 2 and len(piece) <= MAX_PIECE_CHARS:
-            self[piece] = ids
-        return ids
-
     def encode(self, piece: str) -> list[int]:
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
