@@ -51,7 +51,7 @@ def count_if_equal(c: ColumnOrName, value: str) -> Column:
 
 
 # Fiscal quarter labels look exactly like Q3-2023: 'Q', a quarter 1-4, '-', a year.
-QUARTER_PATTERN = r"^Q[1-4]-[0-9]{4}$"
+QUARTER_PATTERN = r"\AQ[1-4]-[0-9]{4}\z"
 
 
 def is_valid_quarter(label: ColumnOrName) -> Column:

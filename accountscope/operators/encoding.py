@@ -9,6 +9,7 @@ kept on the encoder so scoring applies exactly the training encoding.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -63,37 +64,38 @@ def one_hot_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 # Characters removed outright, then every other run of non-word characters becomes '_'.
 _STRIP = r"[\[\]<>]"
-_NON_WORD = r"[^\p{L}\p{N}_]+"
+_NON_WORD = r"\W+"
 
 
-def clean_name_expr(raw):
-    step = F.regexp_replace(F.regexp_replace(raw, _STRIP, ""), _NON_WORD, "_")
-    return F.regexp_replace(step, r"^_+|_+$", "")
+def clean_name(raw: str) -> str:
+    return re.sub(_NON_WORD, "_", re.sub(_STRIP, "", raw)).strip("_")
 
 
 def sanitise_names(names: DataFrame, raw_col: str = "raw_name") -> DataFrame:
-    """clean_name per raw name; case-insensitive clashes get _2, _3 in raw-name order."""
-    cleaned = names.select(raw_col, clean_name_expr(F.col(raw_col)).alias("_clean"))
-    w = Window.partitionBy(F.lower("_clean")).orderBy(raw_col)
-    nth = F.row_number().over(w)
-    return cleaned.select(
-        raw_col,
-        F.when(nth == 1, F.col("_clean")).otherwise(F.concat(F.col("_clean"), F.lit("_"), nth.cast("string"))).alias(
-            "clean_name"),
-    )
+    """clean_name per raw name; the names are those of columns, so they are few."""
+    clean = sanitise_local([r[0] for r in names.select(raw_col).distinct().collect()])
+    return names.sparkSession.createDataFrame(sorted(clean.items()), f"`{raw_col}` string, clean_name string")
 
 
 def sanitise_local(raw_names: Sequence[str]) -> dict[str, str]:
-    """The same rule for a short list of names held by a fitted encoder."""
-    import re
+    """Safe names, distinct ignoring case.
 
+    Of names that clash, the first in raw-name order stays as it is.  Later ones get the
+    next of the suffixes _2, _3 that no other name has.
+    """
+    ordered = sorted(raw_names)
+    taken = {clean_name(raw).lower() for raw in ordered}
     out: dict[str, str] = {}
     seen: dict[str, int] = {}
-    for raw in sorted(raw_names):
-        clean = re.sub(r"[^\w]+", "_", re.sub(r"[\[\]<>]", "", raw)).strip("_")
-        k = clean.lower()
-        seen[k] = seen.get(k, 0) + 1
-        out[raw] = clean if seen[k] == 1 else f"{clean}_{seen[k]}"
+    for raw in ordered:
+        clean = clean_name(raw)
+        n = seen.get(clean.lower(), 0) + 1
+        name = clean
+        while n > 1 and (name := f"{clean}_{n}").lower() in taken:
+            n += 1
+        seen[clean.lower()] = n
+        taken.add(name.lower())
+        out[raw] = name
     return out
 
 

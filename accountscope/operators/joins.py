@@ -2,8 +2,7 @@
 
 Aggregates are built to one row per customer before they are joined, so the
 joins never multiply rows and never see the raw, skewed activity facts.
-Dimensions are cut to one row per key first and broadcast only after their
-size has been checked.
+Dimensions are cut to one row per key first; Spark broadcasts them while they are small.
 """
 
 from __future__ import annotations
@@ -19,18 +18,6 @@ from accountscope.sources.star_schema import ORDER_COL
 
 KEY = "Customer_ID"
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "left",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``right`` only when a count proves it small."""
-    if right.count() <= row_limit:
-        return left.join(F.broadcast(right), on=on, how=how)
-    return left.join(right, on=on, how=how)
-
-
 def join_fact_aggregates(customers: DataFrame, aggregates: Sequence[DataFrame], key: str = KEY) -> DataFrame:
     """Left-join customer-grain aggregates; ids without a customer row are dropped."""
     out = customers
@@ -60,7 +47,7 @@ def join_dimensions(
         key = keys[name]
         one = first_dimension_rows(dim, key)
         clash = [c for c in one.columns if c != key and (c in out.columns or c in drop_columns)]
-        out = join_small(out, one.drop(*clash), on=key, how="left")
+        out = out.join(one.drop(*clash), on=key, how="left")
     return out
 
 
@@ -68,6 +55,13 @@ class GrainCheckError(RuntimeError):
     """A join would change the one-row-per-customer grain."""
 
 
+def require_unique(df: DataFrame, key: str) -> None:
+    """Fails if a key has several rows, as after a join that changed the grain."""
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).orderBy(key).limit(5).collect()
+    if repeated:
+        raise GrainCheckError(f"grain check failed: {key} values with several rows: {', '.join(str(r[key]) for r in repeated)}")
+
+
 def grain_checked_join(left: DataFrame, right: DataFrame, key: str, select: Sequence[str] | None = None) -> DataFrame:
     """Left join that refuses to run when a key used by ``left`` has several ``right`` rows.
 

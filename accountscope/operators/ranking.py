@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountscope.config import run_path
+
 PID = "_slice"
 
 
@@ -38,10 +40,15 @@ def prefix_sums(
     strictly before the row (by ``order_cols``; rows must be unique per group
     and order value).  Groups are ``part_cols``; they should be few (columns,
     classes), since the slice-offset table has one row per slice and group.
+
+    The slices are written once, because Spark would choose other boundaries each
+    time a plan reads them, and the totals would then belong to other slices.
     """
     part_cols, order_cols, weight_cols = list(part_cols), list(order_cols), list(weight_cols)
     n = _num_slices(df, num_slices)
-    ranged = df.repartitionByRange(n, *part_cols, *order_cols).withColumn(PID, F.spark_partition_id())
+    path = run_path(df.sparkSession, "prefix_sums")
+    df.repartitionByRange(n, *part_cols, *order_cols).withColumn(PID, F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     ordering = [F.col(c).asc_nulls_first() for c in order_cols]
     w_in = (
         Window.partitionBy(PID, *part_cols)
@@ -98,6 +105,20 @@ def average_rank_fraction(
     return df.join(ranks, on=[*part_cols, value_col], how="left")
 
 
+def average_rank_fractions(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+    """Adds the rank fractions of several columns (value column -> new column) in one pass.
+
+    All values are ranked together, each column on its own, and come back by ``key``,
+    which must be unique.
+    """
+    long = to_long(df, [key], list(columns))
+    ranked = average_rank_fraction(long, "value", "fraction", ["column_name"])
+    wide = ranked.groupBy(F.col(key).alias("_key")).agg(
+        *[F.max(F.when(F.col("column_name") == value, F.col("fraction"))).alias(out) for value, out in columns.items()]
+    )
+    return df.join(wide, df[key].eqNullSafe(wide["_key"]), "left").drop("_key")
+
+
 def average_rank(df: DataFrame, value_col: str, out_col: str, num_slices: int | None = None) -> DataFrame:
     """Adds the 1-based average rank (ties share the mean rank) of ``value_col``."""
     ranks = value_counts_with_rank(df, value_col, (), num_slices).select(
@@ -139,40 +160,6 @@ def _quantiles_by_prefix(
     return picked.select(*out)
 
 
-# Most (value, count) rows of quantile bands that are picked on the driver
-# rather than by a window; the bound follows from the sketch's rank error.
-DRIVER_BAND_LIMIT = 2_000_000
-
-
-def _pick_locally(counted_rows, parts: list[str], bounds_rows) -> dict[tuple, dict]:
-    nparts = len(parts)
-    info = {(*b[:nparts], b[nparts]): b for b in bounds_rows}
-    below: dict[tuple, int] = {}
-    band: dict[tuple, list] = {}
-    for r in counted_rows:
-        k = (*[r[c] for c in parts], r["pi"])
-        if r["v"] is None:
-            below[k] = r["cnt"]
-        else:
-            band.setdefault(k, []).append((r["v"], r["cnt"]))
-    results: dict[tuple, dict] = {}
-    for k, b in info.items():
-        r_lo, r_hi, frac, n = b[nparts + 4], b[nparts + 5], b[nparts + 6], b[nparts + 3]
-        before = below.get(k, 0)
-        lo_v = hi_v = None
-        for v, cnt in sorted(band.get(k, [])):
-            if lo_v is None and before < r_lo <= before + cnt:
-                lo_v = v
-            if hi_v is None and before < r_hi <= before + cnt:
-                hi_v = v
-            before += cnt
-        if lo_v is None or hi_v is None:
-            continue
-        slot = results.setdefault(tuple(k[:-1]), {"n": n})
-        slot[k[-1]] = lo_v + frac * (hi_v - lo_v)
-    return results
-
-
 def _pick_distributed(counted: DataFrame, bounds: DataFrame, parts: list[str]) -> dict[tuple, dict]:
     below = counted.where(F.col("v").isNull()).select(*parts, "pi", F.col("cnt").alias("below"))
     band = counted.where(F.col("v").isNotNull())
@@ -253,7 +240,6 @@ def _exact_quantiles(spark, df, value_cols, probs, group_cols, parts, accuracy,
         F.percentile_approx("value", sketch_probs, accuracy).alias("b"),
     )
     bounds_rows = []
-    band_bound = 0.0
     for r in sketch.collect():
         n = r["n"]
         need = 3.0 + 3.0 * n / accuracy
@@ -261,7 +247,6 @@ def _exact_quantiles(spark, df, value_cols, probs, group_cols, parts, accuracy,
         for i, p in enumerate(probs):
             pos = 1.0 + p * (n - 1)
             base = 2 * (i * len(ladder) + j)
-            band_bound += min(n, 2.0 * ladder[j] * n + 3.0 * n / accuracy + 4)
             bounds_rows.append((*[r[c] for c in parts], i, float(r["b"][base]), float(r["b"][base + 1]),
                                 int(n), int(pos // 1), int(-(-pos // 1)), float(pos - pos // 1)))
     part_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in long.schema.fields if f.name in parts)
@@ -274,10 +259,7 @@ def _exact_quantiles(spark, df, value_cols, probs, group_cols, parts, accuracy,
         counted = tagged.groupBy(*parts, "pi", F.when(inband, F.col("value")).alias("v")).agg(
             F.count(F.lit(1)).alias("cnt")
         )
-        if band_bound <= DRIVER_BAND_LIMIT:
-            results = _pick_locally(counted.collect(), parts, bounds_rows)
-        else:
-            results = _pick_distributed(counted, bounds, parts)
+        results = _pick_distributed(counted, bounds, parts)
     expected = {tuple(b[: len(parts)]) for b in bounds_rows}
     missing = [k for k in expected if len(results.get(k, {})) < len(probs) + 1]
     if missing:

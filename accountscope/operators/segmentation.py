@@ -119,7 +119,8 @@ def silhouette_from_sums(sums: DataFrame, id_col: str, segment_of: DataFrame, se
         F.max(F.when(F.col("segment") == F.col("_own"), F.col("dist_count"))).alias("_own_cnt"),
         F.min(F.when(F.col("segment") != F.col("_own"), F.col("dist_sum") / F.col("dist_count"))).alias("b"))
     a = F.col("_own_sum") / F.col("_own_cnt")
-    s = F.when(F.coalesce(F.col("_own_cnt"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
+    alone = F.coalesce(F.col("_own_cnt"), F.lit(0)) == 0
+    s = F.when(alone | (F.greatest(a, F.col("b")) == 0), F.lit(0.0)).otherwise(
         (F.col("b") - a) / F.greatest(a, F.col("b")))
     return per.select(id_col, F.coalesce(s, F.lit(0.0)).alias("s"))
 

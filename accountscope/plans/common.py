@@ -30,9 +30,14 @@ def table(spark: SparkSession, root: str, name: str, ordered: bool = False) -> D
     return read_table(spark, root, name, with_order=ordered)
 
 
-def customers(spark: SparkSession, root: str, keep_order: bool = False) -> DataFrame:
-    """Accounts cut to the first row per Customer_ID in file order."""
-    rows = customer_rows(table(spark, root, "accounts", ordered=True))
+def customers(spark: SparkSession, root: str, *columns: str, keep_order: bool = False) -> DataFrame:
+    """Accounts cut to the first row per Customer_ID in file order; ``columns`` names those to read."""
+    accounts = table(spark, root, "accounts", ordered=True)
+    if columns:
+        accounts = accounts.select(*dict.fromkeys(["Customer_ID", *columns]), ORDER_COL)
+    rows = customer_rows(accounts)
+    if columns:
+        rows = rows.select(*columns, ORDER_COL)
     return rows if keep_order else rows.drop(ORDER_COL)
 
 
@@ -49,8 +54,9 @@ def with_stand_in_scores(df: DataFrame) -> DataFrame:
     )
 
 
-def scored_customers(spark: SparkSession, root: str) -> DataFrame:
-    return with_stand_in_scores(customers(spark, root))
+def scored_customers(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Stand-in scores per customer, with the account columns they use and ``columns``."""
+    return with_stand_in_scores(customers(spark, root, "Customer_ID", "Renewal_Probability", "ACV_USD", *columns))
 
 
 def numeric_account_columns(df: DataFrame) -> list[str]:

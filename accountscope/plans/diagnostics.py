@@ -25,7 +25,7 @@ KEY = "Customer_ID"
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer rows with a stand-in churn score, label and prediction at 0.5."""
-    cust = customers(spark, data_dir).where(F.col("Renewal_Probability").isNotNull())
+    cust = customers(spark, data_dir, KEY, "Churn", "Renewal_Probability").where(F.col("Renewal_Probability").isNotNull())
     scored = cust.select(KEY, F.col("Churn").alias("label"), (F.lit(1.0) - F.col("Renewal_Probability")).alias("score"))
     return ev.with_prediction(scored)
 
@@ -51,7 +51,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cust = customers(spark, data_dir).where(
+    cust = customers(spark, data_dir, KEY, "ACV_USD", "Next_Quarter_Revenue_USD").where(
         F.col("ACV_USD").isNotNull() & F.col("Next_Quarter_Revenue_USD").isNotNull())
     return cust.select(KEY, F.col("Next_Quarter_Revenue_USD").alias("actual"),
                        (F.col("ACV_USD") / F.lit(4.0)).alias("predicted"))
@@ -104,7 +104,7 @@ DESCRIBE_COLUMNS = ["ACV_USD", "Lifetime_Revenue_USD", "Health_Score", "Tenure_M
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of the main numeric account columns."""
-    cust = customers(spark, data_dir).select(*DESCRIBE_COLUMNS).persist()
+    cust = customers(spark, data_dir, *DESCRIBE_COLUMNS).persist()
     long = to_long(cust, [], DESCRIBE_COLUMNS)
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
@@ -120,7 +120,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, churners, retained, churn rate and retained per churner."""
-    c = customers(spark, data_dir).agg(
+    c = customers(spark, data_dir, "Churn").agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("Churn") == 1).alias("churners"),
         F.count_if(F.col("Churn") == 0).alias("retained"))
     return c.select("customers", "churners", "retained",
@@ -154,7 +154,7 @@ def histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """40-bin equal-width histogram of account health scores."""
-    return histogram(customers(spark, data_dir), "Health_Score", 40)
+    return histogram(customers(spark, data_dir, "Health_Score"), "Health_Score", 40)
 
 
 def density_curve(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
@@ -164,7 +164,7 @@ def density_curve(spark: SparkSession, data_dir: str, points: int = 200) -> Data
     ``points`` sums, so the work is n x points with partial aggregation and
     no join.
     """
-    vals = customers(spark, data_dir).where(F.col("Health_Score").isNotNull()).select(
+    vals = customers(spark, data_dir, "Health_Score").where(F.col("Health_Score").isNotNull()).select(
         F.col("Health_Score").cast("double").alias("v")).persist()
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
                   F.min("v").alias("mn"), F.max("v").alias("mx")).first()
@@ -188,7 +188,7 @@ GROUP_FEATURES = ["Health_Score", "Feature_Adoption_Pct", "Payment_Delay_Days",
 
 def churn_group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of key measures for churners and retained customers."""
-    cust = customers(spark, data_dir).select("Churn", *GROUP_FEATURES).persist()
+    cust = customers(spark, data_dir, "Churn", *GROUP_FEATURES).persist()
     q = exact_quantiles(cust, GROUP_FEATURES, [0.25, 0.5, 0.75], group_cols=["Churn"]).where(F.col("n") > 0)
     long = to_long(cust, ["Churn"], GROUP_FEATURES).where(F.col("value").isNotNull())
     means = long.groupBy("Churn", "column_name").agg(F.avg("value").alias("mean"))
@@ -215,7 +215,7 @@ def _pair_corr(a: str, b: str):
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of the main account measures."""
-    cust = customers(spark, data_dir).select(*CORRELATION_COLUMNS)
+    cust = customers(spark, data_dir, *CORRELATION_COLUMNS)
     cols = CORRELATION_COLUMNS
     pairs = [(a, b) for a in cols for b in cols]
     wide = cust.agg(*[_pair_corr(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)])

@@ -70,14 +70,14 @@ def customer_feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
     dated = tenure_features(joined, keep=True)
     base = drop_identifiers(dated)
     numeric = [f.name for f in base.schema.fields
-               if f.dataType.typeName() in ("long", "integer", "double") and f.name not in (KEY, LABEL)]
+               if f.dataType.typeName() in ("long", "integer", "double") and f.name not in (KEY, LABEL, TARGET)]
     categorical = [f.name for f in base.schema.fields if f.dataType.typeName() == "string"]
     staged = base.persist()
     med = MedianImputer([c for c in numeric if c not in DERIVED_COLUMNS[:4]]).fit(staged)
     mode = ModeImputer(categorical).fit(staged)
     filled = mode.transform(med.transform(staged))
     derived = add_ratio_features(filled)
-    repair_cols = [c for c in derived.columns if c not in (KEY, LABEL) and c not in categorical]
+    repair_cols = [c for c in derived.columns if c not in (KEY, LABEL, TARGET) and c not in categorical]
     repaired_in = make_non_finite_null(derived, repair_cols).persist()
     med2 = MedianImputer(repair_cols).fit(repaired_in)
     final = med2.transform(repaired_in)

@@ -15,7 +15,7 @@ from accountscope.sources.schemas import ACCOUNT_CATEGORICALS
 
 
 def _filled_categoricals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
-    cust = customers(spark, data_dir).select(KEY, *ACCOUNT_CATEGORICALS).persist()
+    cust = customers(spark, data_dir, KEY, *ACCOUNT_CATEGORICALS).persist()
     plan = {r["column_name"]: r["method"] for r in enc.encoding_plan(cust, ACCOUNT_CATEGORICALS).collect()}
     filled = ModeImputer(list(ACCOUNT_CATEGORICALS)).fit(cust).transform(cust)
     return filled, plan
@@ -23,7 +23,7 @@ def _filled_categoricals(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def encoding_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot or label encoding per categorical account column, from its distinct count."""
-    return enc.encoding_plan(customers(spark, data_dir), ACCOUNT_CATEGORICALS)
+    return enc.encoding_plan(customers(spark, data_dir, *ACCOUNT_CATEGORICALS), ACCOUNT_CATEGORICALS)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def sanitise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """80/20 train/test assignment that keeps the churn class shares."""
-    return split(customers(spark, data_dir).select(KEY, LABEL), KEY, LABEL, 0.2, seed).select(KEY, "split")
+    return split(customers(spark, data_dir, KEY, LABEL), KEY, LABEL, 0.2, seed).select(KEY, "split")
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Unstratified 80/20 train/test assignment for the revenue model."""
-    return split(customers(spark, data_dir).select(KEY), KEY, None, 0.2, seed).select(KEY, "split")
+    return split(customers(spark, data_dir, KEY), KEY, None, 0.2, seed).select(KEY, "split")
 
 
 def assign_folds(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Five cross-validation folds, stratified by churn class."""
-    return assign_folds_op(customers(spark, data_dir).select(KEY, LABEL), KEY, LABEL, 5, seed).select(KEY, "fold")
+    return assign_folds_op(customers(spark, data_dir, KEY, LABEL), KEY, LABEL, 5, seed).select(KEY, "fold")
 
 
 SMOTE_FEATURES = ["Health_Score", "Feature_Adoption_Pct", "Payment_Delay_Days", "Support_Tickets", "ACV_USD"]
@@ -71,7 +71,7 @@ SMOTE_FEATURES = ["Health_Score", "Feature_Adoption_Pct", "Payment_Delay_Days",
 
 def smote(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Customer rows plus synthetic churners until the classes are equal."""
-    cust = customers(spark, data_dir).select(KEY, LABEL, *SMOTE_FEATURES)
+    cust = customers(spark, data_dir, KEY, LABEL, *SMOTE_FEATURES)
     filled = MedianImputer(SMOTE_FEATURES).fit(cust).transform(cust)
     return smote_op(filled, KEY, LABEL, SMOTE_FEATURES, 1, 5, seed)
 

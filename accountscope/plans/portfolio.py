@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from accountscope.config import run_path
 from accountscope.functions.exprs import risk_level as risk_level_expr
 from accountscope.operators import fusion
-from accountscope.operators.joins import grain_checked_join
-from accountscope.operators.ranking import average_rank_fraction, seeded_sample as seeded_sample_op
-from accountscope.plans.common import customers, log, scored_customers, with_stand_in_scores
+from accountscope.operators.joins import require_unique
+from accountscope.operators.ranking import seeded_sample as seeded_sample_op
+from accountscope.plans.common import customers, log, scored_customers
 
 KEY = "Customer_ID"
 
@@ -35,7 +35,7 @@ def risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-adoption percentile and its High / Moderate / Low band."""
-    cust = customers(spark, data_dir).select(KEY, "Feature_Adoption_Pct")
+    cust = customers(spark, data_dir, KEY, "Feature_Adoption_Pct")
     return fusion.add_engagement_level(cust).select(KEY, "adoption_percentile", "engagement_level")
 
 
@@ -52,27 +52,24 @@ def priority_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fusion_summary(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Flat per-customer fusion table, grain-checked and written as a summary table."""
-    cust = customers(spark, data_dir)
-    base = cust.select(KEY, "Renewal_Probability", "ACV_USD", "Feature_Adoption_Pct")
-    context = cust.select(KEY, "Cluster_Label")
-    joined = grain_checked_join(base, context, KEY)
-    summary = fusion.fusion_summary(with_stand_in_scores(joined))
+    summary = fusion.fusion_summary(scored_customers(spark, data_dir, "Feature_Adoption_Pct", "Cluster_Label"))
     if write:
         path = run_path(spark, "fusion_summary")
         summary.write.parquet(path)
+        summary = spark.read.parquet(path)
         log.info("fusion summary written to %s", path)
-        return spark.read.parquet(path)
+    require_unique(summary, KEY)
     return summary
 
 
 def fusion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grain, completeness, exposure totals and high-risk concentration of the portfolio."""
-    return fusion.fusion_quality(scored_customers(spark, data_dir))
+    return fusion.fusion_quality(scored_customers(spark, data_dir, "Cluster_Label", "Health_Score"))
 
 
 def risk_health_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlation of churn probability with the CRM health score."""
-    return fusion.spearman(scored_customers(spark, data_dir), "churn_probability", "Health_Score")
+    return fusion.spearman(scored_customers(spark, data_dir, "Health_Score"), "churn_probability", "Health_Score")
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +79,5 @@ def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 42) -> DataFrame:
     """A repeatable sample of up to 500 customers, every customer equally likely."""
-    return seeded_sample_op(customers(spark, data_dir).select(KEY), KEY, size, seed)
+    return seeded_sample_op(customers(spark, data_dir, KEY), KEY, size, seed)
 
-
-def adoption_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return average_rank_fraction(customers(spark, data_dir).select(KEY, "Feature_Adoption_Pct"),
-                                 "Feature_Adoption_Pct", "adoption_percentile")

@@ -84,7 +84,11 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     log.info("typed copies written to %s", out_root)
-    return reduce(DataFrame.unionByName, reports)
+    report = reduce(DataFrame.unionByName, reports)
+    rows = report.collect()  # one per table
+    for row in rows:
+        log.info("%s: %d rows, %d exact repeats", row.table_name, row.rows_read, row.repeated_rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical account columns with NULLs filled by the most frequent value."""
-    cust = customers(spark, data_dir).select(KEY, *ACCOUNT_CATEGORICALS)
+    cust = customers(spark, data_dir, KEY, *ACCOUNT_CATEGORICALS)
     imputer = ModeImputer(list(ACCOUNT_CATEGORICALS)).fit(cust)
     log.info("fitted modes: %s", imputer.modes)
     return imputer.transform(cust)
@@ -203,7 +207,7 @@ def fact_aggregates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def join_fact_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer row with its billing, quarterly, usage and engagement aggregates."""
-    ids = customers(spark, data_dir).select(KEY)
+    ids = customers(spark, data_dir, KEY)
     return join_fact_aggregates_op(ids, fact_aggregates(spark, data_dir))
 
 
@@ -213,7 +217,7 @@ def dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def join_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer row with geography, industry and product attributes, without fan-out."""
-    cust = customers(spark, data_dir).select(KEY, "Geo_ID", "Industry_ID", "Product_ID")
+    cust = customers(spark, data_dir, KEY, "Geo_ID", "Industry_ID", "Product_ID")
     joined = join_dimensions_op(cust, dimensions(spark, data_dir))
     return joined.drop("Geo_ID", "Industry_ID", "Product_ID")
 
@@ -225,7 +229,7 @@ def business_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grain_checked_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with their geography, failing when a used Geo_ID has several geography rows."""
-    cust = customers(spark, data_dir).select(KEY, "Geo_ID")
+    cust = customers(spark, data_dir, KEY, "Geo_ID")
     geo = table(spark, data_dir, "geographies")
     return grain_checked_join_op(cust, geo, "Geo_ID", ["Country", "Market_Tier"]).select(
         KEY, "Geo_ID", "Country", "Market_Tier"
@@ -251,14 +255,14 @@ def tenure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_intensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage intensity ratios from mean monthly usage and licence counts."""
-    cust = customers(spark, data_dir).select(KEY, "Support_Tickets", "Licenses_Purchased", "Daily_Active_Users")
+    cust = customers(spark, data_dir, KEY, "Support_Tickets", "Licenses_Purchased", "Daily_Active_Users")
     joined = cust.join(agg.usage_features(usage(spark, data_dir)), KEY, "left")
     return joined.select(KEY, *usage_intensity_exprs())
 
 
 def engagement_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and tickets per tenure month, escalation share and net sentiment."""
-    cust = customers(spark, data_dir).select(KEY, "Tenure_Months", "Support_Tickets", "Escalated_Tickets")
+    cust = customers(spark, data_dir, KEY, "Tenure_Months", "Support_Tickets", "Escalated_Tickets")
     joined = cust.join(agg.engagement_features(engagement(spark, data_dir)), KEY, "left")
     return joined.select(KEY, *engagement_ratio_exprs())
 
@@ -270,7 +274,7 @@ def revenue_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_compress(spark: SparkSession, data_dir: str) -> DataFrame:
     """log(1 + x) of two skewed segmentation inputs, negatives clipped to zero."""
-    cust = customers(spark, data_dir).select(KEY, "Lifetime_Revenue_USD", "Tenure_Months")
+    cust = customers(spark, data_dir, KEY, "Lifetime_Revenue_USD", "Tenure_Months")
     mau = usage(spark, data_dir).groupBy(KEY).agg(F.avg("Monthly_Active_Users").alias("usage_mean_mau"))
     joined = cust.join(mau, KEY, "left")
     return joined.select(

@@ -1,6 +1,8 @@
 """Plan checks: no Python in the feature plans and no whole-table windows over activity rows."""
 
-from accountscope.plans import prep
+import re
+
+from accountscope.plans import diagnostics, prep
 
 
 def _plan(df) -> str:
@@ -18,6 +20,7 @@ def test_feature_plans_stay_in_the_jvm(spark, sf001):
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_filters_and_columns_reach_the_scan(spark, sf001):
-    plan = _plan(prep.revenue_ratio_features(spark, sf001))
-    assert "ReadSchema" in plan
+def test_only_needed_account_columns_are_read(spark, sf001):
+    read = re.search(r"ReadSchema: struct<([^>]*)>", diagnostics.class_balance(spark, sf001)._jdf.queryExecution().toString())
+    columns = {c.split(":")[0] for c in read[1].split(",")}
+    assert {c for c in columns if not c.startswith("_")} == {"Customer_ID", "Churn"}  # besides the row's place in its file
