@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
 from pyspark.ml.regression import GBTRegressor
@@ -32,7 +32,10 @@ from accountscope.plans.common import log
 from accountscope.plans.features import KEY, LABEL, TARGET, churn_features, modelling_table, revenue_features
 from accountscope.plans.modelling import balanced_training_split
 
-CHURN_PARAMS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 0.8}
+CHURN_PARAMS = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8}
+# The churn trees see the features that separate the classes best; each fit chooses anew.
+# Customers are few beside the features, and trees fit noise in the rest.
+CHURN_TOP_FEATURES = 8
 # The untuned yardstick: 100 trees of depth 3, learning rate 0.1.
 BASELINE_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 1.0}
 REVENUE_CANDIDATES = {
@@ -52,8 +55,11 @@ def _pipeline(features: list[str], estimator) -> Pipeline:
 
 
 def fit_classifier(train: DataFrame, features: list[str], params: dict, seed: int = 42) -> PipelineModel:
-    est = GBTClassifier(labelCol=LABEL, featuresCol="features", seed=seed, **params)
-    return _pipeline(features, est).fit(train)
+    assembled = VectorAssembler(inputCols=features, outputCol="all_features", handleInvalid="keep")
+    chosen = UnivariateFeatureSelector(featuresCol="all_features", outputCol="features", labelCol=LABEL)
+    chosen.setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(CHURN_TOP_FEATURES)
+    trees = GBTClassifier(labelCol=LABEL, featuresCol="features", seed=seed, **params)
+    return Pipeline(stages=[assembled, chosen, trees]).fit(train)
 
 
 def fit_regressor(train: DataFrame, features: list[str], params: dict, seed: int = 42) -> PipelineModel:
@@ -75,22 +81,32 @@ def holdout_metrics(scored: DataFrame) -> dict[str, float]:
             "holdout_accuracy": rows["accuracy"]["precision"]}
 
 
-def cross_validated_auc(train_real: DataFrame, features: list[str], params: dict, folds: int = 5,
+def balanced_folds(train_real: DataFrame, features: list[str], folds: int = 5,
+                   seed: int = 42) -> list[tuple[DataFrame, DataFrame]]:
+    """(rows to fit, rows to validate) per fold, written once; only rows to fit are balanced by SMOTE."""
+    path = run_path(train_real.sparkSession, "folds")
+    assign_folds(train_real, KEY, LABEL, folds, seed).write.parquet(f"{path}/all")
+    folded = train_real.sparkSession.read.parquet(f"{path}/all")
+    out = []
+    for f in range(folds):
+        others = folded.where(F.col("fold") != f).drop("fold")
+        smote(others, KEY, LABEL, features, 1, 5, seed).write.parquet(f"{path}/fit{f}")
+        fit_rows = train_real.sparkSession.read.parquet(f"{path}/fit{f}")
+        out.append((fit_rows, folded.where(F.col("fold") == f).drop("fold")))
+    return out
+
+
+def cross_validated_auc(prepared: list[tuple[DataFrame, DataFrame]], features: list[str], params: dict,
                         seed: int = 42, parallelism: int = 3) -> list[tuple[int, float, int]]:
-    """(fold, AUC, validation rows) with SMOTE refitted on the other folds only."""
-    folded = assign_folds(train_real, KEY, LABEL, folds, seed).persist()
+    """(fold, AUC, validation rows) over folds from ``balanced_folds``."""
 
     def one(f: int) -> tuple[int, float, int]:
-        fit_rows = smote(folded.where(F.col("fold") != f).drop("fold"), KEY, LABEL, features, 1, 5, seed)
-        valid = folded.where(F.col("fold") == f).drop("fold")
-        model = fit_classifier(fit_rows, features, params, seed)
-        scored = churn_scores(model, valid)
+        fit_rows, valid = prepared[f]
+        scored = churn_scores(fit_classifier(fit_rows, features, params, seed), valid)
         return f, ev.roc_auc_value(scored), valid.count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        out = list(pool.map(one, range(folds)))
-    folded.unpersist()
-    return sorted(out)
+        return sorted(pool.map(one, range(len(prepared))))
 
 
 @dataclass
@@ -118,7 +134,7 @@ def _churn_run(spark: SparkSession, data_dir: str, withhold: bool = True, params
     spark.createDataFrame([(json.dumps(feats),)], "features string").write.json(f"{path}/features")
     reloaded = PipelineModel.load(f"{path}/model")
     metrics = holdout_metrics(churn_scores(reloaded, test))
-    folds = cross_validated_auc(train.where(~F.col("synthetic")).drop("synthetic"), feats, p)
+    folds = cross_validated_auc(balanced_folds(train.where(~F.col("synthetic")).drop("synthetic"), feats), feats, p)
     aucs = [a for _, a, _ in folds if a is not None]
     metrics["cv_roc_auc_mean"] = float(np.mean(aucs)) if aucs else None
     metrics["cv_roc_auc_std"] = float(np.std(aucs)) if aucs else None
@@ -129,8 +145,13 @@ def _churn_run(spark: SparkSession, data_dir: str, withhold: bool = True, params
 
 
 def _metric_frame(spark: SparkSession, metrics: dict, order: list[str]) -> DataFrame:
-    return spark.createDataFrame([(m, None if metrics.get(m) is None else float(metrics[m])) for m in order],
-                                 "metric string, value double")
+    """The metrics as a table, which is also written to the shared folder."""
+    table = spark.createDataFrame([(m, None if metrics.get(m) is None else float(metrics[m])) for m in order],
+                                  "metric string, value double")
+    path = run_path(spark, "model_metrics")
+    table.write.parquet(path)
+    log.info("model metrics written to %s", path)
+    return table
 
 
 CHURN_METRICS = ["holdout_roc_auc", "holdout_precision", "holdout_recall", "holdout_f1", "holdout_accuracy",
@@ -174,14 +195,14 @@ def random_search(spark: SparkSession, data_dir: str, settings: int = 20, folds:
     table = modelling_table(spark, data_dir)
     cfeats = churn_features(table.df.columns)
     train, _, _ = balanced_training_split(spark, data_dir, cfeats)
-    real = train.where(~F.col("synthetic")).drop("synthetic").persist()
+    prepared = balanced_folds(train.where(~F.col("synthetic")).drop("synthetic"), cfeats, folds, seed)
     rfeats = revenue_features(table.df.columns)
     rtrain = split(table.df.where(F.col(TARGET).isNotNull()), KEY, None, 0.2, seed).where(
         F.col("split") == "train").drop("split")
     rfold = assign_folds(rtrain, KEY, None, folds, seed).persist()
     rows = []
     for i, p in enumerate(grid):
-        cv = cross_validated_auc(real, cfeats, p, folds, seed)
+        cv = cross_validated_auc(prepared, cfeats, p, seed)
         rows.append(("churn", i, json.dumps(p), float(np.mean([a for _, a, _ in cv]))))
         r2s = []
         for f in range(folds):
