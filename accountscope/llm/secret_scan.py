@@ -51,7 +51,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
         if not grams:
             return []
         queries.append(frozenset(grams))
-    return queries
+    return list(dict.fromkeys(queries))
 
 
 def _fixed_strings(parsed: re._parser.SubPattern) -> set[str]:
