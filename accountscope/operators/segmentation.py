@@ -8,10 +8,11 @@ scores a bounded seeded sample of rows against all rows.
 
 from __future__ import annotations
 
-
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,17 +147,15 @@ def silhouette(df: DataFrame, id_col: str, segment: str, columns: Sequence[str],
     return value, scored, segments
 
 
-def kmeans_best_of(df: DataFrame, features_col: str, k: int, starts: int, seed: int = 42):
-    """Best of ``starts`` k-means fits by training cost (inertia)."""
-    from pyspark.ml.clustering import KMeans
+def kmeans_best_of(df: DataFrame, features_col: str, k: int, starts: int, seed: int = 42) -> KMeansModel:
+    """Best of ``starts`` k-means fits by training cost (inertia); it writes to ``segment``."""
+
+    def fit(start: int) -> tuple[float, int, KMeansModel]:
+        model = KMeans(k=k, seed=seed + start, featuresCol=features_col, predictionCol="segment", maxIter=50).fit(df)
+        return model.summary.trainingCost, start, model
 
-    best = None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed + s, featuresCol=features_col, maxIter=50).fit(df)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best
+    with ThreadPoolExecutor(8) as pool:
+        return min(pool.map(fit, range(starts)), key=lambda found: found[:2])[2]
 
 
 def explained_ratios(vals: np.ndarray) -> list[float]:
@@ -171,5 +170,3 @@ def components_to_keep(ratios: Sequence[float], threshold: float = 0.90) -> int:
         if cum > threshold:
             return i + 1
     return len(ratios)
-
-

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from accountscope.sources.star_schema import ORDER_COL, read_table
 
 log = logging.getLogger("accountscope")
 
+CUSTOMER_TABLES = ["accounts", "billing_transactions", "usage_snapshots", "engagement_log",
+                   "geographies", "industries", "products"]
+
 SQL_DIR = Path(__file__).with_name("sql")
 
 
@@ -30,6 +34,14 @@ def table(spark: SparkSession, root: str, name: str, ordered: bool = False) -> D
     return read_table(spark, root, name, with_order=ordered)
 
 
+def data_version(spark: SparkSession, root: str) -> tuple:
+    """Names the present content of the customer tables, so that results kept for them can be told apart."""
+    files = [table(spark, root, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             for name in CUSTOMER_TABLES]
+    found = reduce(DataFrame.unionByName, files).distinct().agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38)")))
+    return spark.sparkContext.applicationId, root, *found.first()
+
+
 def customers(spark: SparkSession, root: str, *columns: str, keep_order: bool = False) -> DataFrame:
     """Accounts cut to the first row per Customer_ID in file order; ``columns`` names those to read."""
     accounts = table(spark, root, "accounts", ordered=True)

@@ -6,7 +6,7 @@ joins the dimensions, cleans and imputes, and derives the ratio features;
 on.  Both are written to Parquet below the shared folder and read back, so
 later jobs start from a short lineage, and the fitted imputers and encoder
 are returned with them.  Within one Spark application each is built once per
-input folder.
+state of the input tables.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from accountscope.operators.cleaning import MedianImputer, ModeImputer, drop_ide
 from accountscope.operators.derived import DERIVED_COLUMNS, add_ratio_features, tenure_features
 from accountscope.operators.encoding import CategoricalEncoder
 from accountscope.operators.joins import join_dimensions, join_fact_aggregates
-from accountscope.plans.common import customers, log
+from accountscope.plans.common import customers, data_version, log
 from accountscope.plans.prep import dimensions, fact_aggregates
 
 KEY = "Customer_ID"
@@ -53,15 +53,11 @@ class ModellingTable:
         return self.df.columns
 
 
-_BUILT: dict[tuple[str, str, str], object] = {}
-
-
-def _memo_key(spark: SparkSession, data_dir: str, what: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir, what)
+_BUILT: dict[tuple, object] = {}
 
 
 def customer_feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
-    key = _memo_key(spark, data_dir, "features")
+    key = (*data_version(spark, data_dir), "features")
     if key in _BUILT:
         return _BUILT[key]
     cust = customers(spark, data_dir)
@@ -93,7 +89,7 @@ def customer_feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
 
 
 def modelling_table(spark: SparkSession, data_dir: str) -> ModellingTable:
-    key = _memo_key(spark, data_dir, "modelling")
+    key = (*data_version(spark, data_dir), "modelling")
     if key in _BUILT:
         return _BUILT[key]
     feats = customer_feature_table(spark, data_dir)

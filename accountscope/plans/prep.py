@@ -147,6 +147,13 @@ def repair_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
     return MedianImputer(cols).fit(cleaned).transform(cleaned)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows read back from a table in the shared folder, so that later steps don't make them again."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_activity(table(spark, data_dir, "billing_transactions"))
 
@@ -194,9 +201,12 @@ def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_aggregates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The four customer-grain aggregates in output order."""
-    txn = billing(spark, data_dir)
-    use = usage(spark, data_dir, keep_order=True)
+    """The four customer-grain aggregates in output order.
+
+    Billing and usage feed several aggregates each, so their cleaned rows are written once.
+    """
+    txn = written(billing(spark, data_dir), "billing")
+    use = written(usage(spark, data_dir, keep_order=True), "usage")
     return [
         agg.transaction_features(txn),
         agg.quarterly_revenue_profile(agg.customer_quarter_revenue(txn)),

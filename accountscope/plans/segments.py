@@ -7,17 +7,19 @@ k-means clusters inside ``train_segmentation_model``.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml.feature import VectorAssembler
+from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import PCA, SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accountscope.config import run_path
 from accountscope.functions.exprs import log_compress, safe_div
 from accountscope.operators import segmentation as sg
-from accountscope.plans.common import customers, log
+from accountscope.plans.common import customers, data_version, log
 
 KEY = "Customer_ID"
 SEGMENT_INPUTS = ["ACV_USD", "Health_Score", "Feature_Adoption_Pct", "Tenure_Months", "NPS_Score"]
@@ -26,7 +28,7 @@ Z_NAMES = ["z_log_acv", "z_health", "z_adoption", "z_tenure", "z_nps"]
 
 
 def segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    cust = customers(spark, data_dir)
+    cust = customers(spark, data_dir, KEY, "Company_Size", "Churn", *SEGMENT_INPUTS)
     complete = cust.where(F.col("Company_Size").isNotNull())
     for c in SEGMENT_INPUTS:
         complete = complete.where(F.col(c).isNotNull())
@@ -95,8 +97,13 @@ def _monthly_revenue():
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, churn rate and mean inputs per CRM segment."""
-    cust = customers(spark, data_dir).where(F.col("Cluster_Label").isNotNull())
-    return cust.groupBy(F.col("Cluster_Label").alias("segment")).agg(
+    cust = customers(spark, data_dir, "Churn", "Cluster_Label", "Lifetime_Revenue_USD", *SEGMENT_INPUTS)
+    return profile_segments(cust.where(F.col("Cluster_Label").isNotNull()), "Cluster_Label")
+
+
+def profile_segments(rows: DataFrame, segment: str) -> DataFrame:
+    """Size, churn rate and mean inputs of each value of ``segment``."""
+    return rows.groupBy(F.col(segment).alias("segment")).agg(
         F.count(F.lit(1)).alias("size"), F.avg("Churn").alias("churn_rate"),
         F.avg("Health_Score").alias("mean_health"), F.avg("Feature_Adoption_Pct").alias("mean_adoption"),
         F.avg("Tenure_Months").alias("mean_tenure_months"), F.avg("NPS_Score").alias("mean_nps"),
@@ -133,6 +140,14 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_segments(prof, "segment", "mean_monthly_revenue_usd", "mean_adoption", "churn_rate")
 
 
+def model_segment_profiles(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
+    """Statistics and business name of each segment that the model gave out."""
+    measures = customers(spark, data_dir, KEY, "Churn", "Lifetime_Revenue_USD", *SEGMENT_INPUTS)
+    profiles = profile_segments(scores.select(KEY, "segment").join(measures, KEY), "segment")
+    names = name_segments(profiles, "segment", "mean_monthly_revenue_usd", "mean_adoption", "churn_rate")
+    return profiles.join(names, "segment")
+
+
 MINMAX_FEATURES = ["Health_Score", "Feature_Adoption_Pct", "Tenure_Months", "NPS_Score", "ACV_USD"]
 
 
@@ -148,59 +163,95 @@ def cluster_profile_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.when(hi != lo, (F.col("segment_mean") - lo) / (hi - lo)).alias("scaled"))
 
 
-def _reduced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, list]:
-    rows = scaled_rows(spark, data_dir)
-    vals, vecs = sg.principal_components(rows, Z_NAMES)
-    keep = sg.components_to_keep(sg.explained_ratios(vals))
-    reduced = sg.project(rows, Z_NAMES, vecs, keep)
-    pcs = [f"pc{j + 1}" for j in range(keep)]
-    return VectorAssembler(inputCols=pcs, outputCol="features").transform(reduced).persist(), keep, vecs.tolist()
+KMEANS_STARTS = 20
+
+
+@dataclass(frozen=True)
+class ReducedCustomers:
+    """Customers with all segmentation inputs on their principal components."""
+
+    rows: DataFrame
+    stages: PipelineModel
+    components: list[str]
+
+
+def reduced_customers(spark: SparkSession, data_dir: str) -> ReducedCustomers:
+    """Compresses, standardises and rotates the inputs; keeps the fewest components over 90% of variance."""
+    inputs = customers(spark, data_dir, KEY, *SEGMENT_INPUTS).dropna().persist()
+    scaled = Pipeline(stages=[
+        SQLTransformer(statement="SELECT *, log1p(greatest(ACV_USD, 0D)) AS log_acv FROM __THIS__"),
+        VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="segment_inputs"),
+        StandardScaler(inputCol="segment_inputs", outputCol="segment_scaled", withMean=True),
+    ]).fit(inputs)
+    ready = scaled.transform(inputs)
+    rotation = PCA(k=len(SEGMENT_FEATURES), inputCol="segment_scaled", outputCol="components")
+    keep = sg.components_to_keep(rotation.fit(ready).explainedVariance.toArray())
+    stages = PipelineModel([*scaled.stages, rotation.setK(keep).fit(ready)])
+    names = [f"pc{i + 1}" for i in range(keep)]
+    values = vector_to_array("components")
+    rows = stages.transform(inputs).select(KEY, "components", *[values[i].alias(n) for i, n in enumerate(names)])
+    return ReducedCustomers(rows.persist(), stages, names)
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4, starts: int = 3, seed: int = 42) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4, starts: int = KMEANS_STARTS,
+                    seed: int = 42) -> DataFrame:
     """k-means segment per customer on the reduced features, best of several starts."""
-    data, _, _ = _reduced(spark, data_dir)
-    model, _ = sg.kmeans_best_of(data, "features", k, starts, seed)
-    return model.transform(data).select(KEY, F.col("prediction").cast("int").alias("segment"))
-
-
-def train_segmentation_model(spark: SparkSession, data_dir: str, k_values: range = range(2, 11),
-                             starts: int = 2, sample_rows: int = 2000, seed: int = 42) -> DataFrame:
-    """Sweep k, score each by silhouette, Davies-Bouldin, Calinski-Harabasz and inertia; save the best."""
-    data, keep, vecs = _reduced(spark, data_dir)
-    pcs = [f"pc{j + 1}" for j in range(keep)]
-    n = data.count()
-    results, best = [], None
+    rows = reduced_customers(spark, data_dir).rows
+    model = sg.kmeans_best_of(rows, "components", k, starts, seed)
+    return model.transform(rows).select(KEY, F.col("segment").cast("int"))
+
+
+@dataclass(frozen=True)
+class SegmentationRun:
+    path: str
+    fitted: PipelineModel
+    scores: list[tuple]
+
+
+_RUNS: dict[tuple, SegmentationRun] = {}
+
+
+def segmentation_run(spark: SparkSession, data_dir: str, k_values: range = range(2, 11),
+                     starts: int = KMEANS_STARTS, seed: int = 42) -> SegmentationRun:
+    """Fits k-means for each k, saves the one with the best silhouette over all rows with its input stages."""
+    key = (data_version(spark, data_dir), k_values, starts, seed)
+    if key in _RUNS:
+        return _RUNS[key]
+    reduced = reduced_customers(spark, data_dir)
+    silhouette_of = ClusteringEvaluator(featuresCol="components", predictionCol="segment")
+    scores, best = [], None
     for k in k_values:
-        if k >= n:
-            break
-        model, cost = sg.kmeans_best_of(data, "features", k, starts, seed)
-        labelled = model.transform(data).withColumn("cluster", F.col("prediction").cast("string")).persist()
-        sil, _, _ = sg.silhouette(labelled, KEY, "cluster", pcs, n, min(sample_rows, n), seed)
-        dbi = sg.davies_bouldin(labelled, "cluster", pcs)
-        ch, inertia = sg.calinski_harabasz(labelled, "cluster", pcs)
-        results.append((k, sil, dbi, ch, inertia))
-        if best is None or (sil is not None and sil > best[1]):
-            best = (k, sil, model)
+        model = sg.kmeans_best_of(reduced.rows, "components", k, starts, seed)
+        labelled = model.transform(reduced.rows).persist()
+        value = silhouette_of.evaluate(labelled)
+        index = sg.davies_bouldin(labelled, "segment", reduced.components)
+        scores.append((k, value, index, *sg.calinski_harabasz(labelled, "segment", reduced.components)))
         labelled.unpersist()
+        if best is None or value > best[0]:
+            best = (value, k, model)
+    fitted = PipelineModel([*reduced.stages.stages, best[2]])
     path = run_path(spark, "segmentation_model")
-    if best is not None:
-        best[2].save(f"{path}/kmeans")
-        spark.createDataFrame([(json.dumps({"components": keep, "loadings": vecs, "features": SEGMENT_FEATURES}),)],
-                              "spec string").write.json(f"{path}/spec")
-        log.info("segmentation model (k=%d) saved to %s", best[0], path)
-    chosen = best[0] if best else None
+    fitted.save(f"{path}/model")
+    log.info("segmentation model (k=%d) saved to %s", best[1], path)
+    run = SegmentationRun(path, fitted, [(*row, row[0] == best[1]) for row in scores])
+    _RUNS[key] = run
+    return run
+
+
+def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of k-means for 2 to 10 segments; the chosen model is saved.
+
+    The silhouette is the one on squared distances, which takes a single pass over all customers.
+    """
     return spark.createDataFrame(
-        [(k, s, d, c, i, k == chosen) for k, s, d, c, i in results],
+        segmentation_run(spark, data_dir).scores,
         "k int, silhouette double, davies_bouldin double, calinski_harabasz double, inertia double, chosen boolean")
 
 
-def segment_projection(spark: SparkSession, data_dir: str, k: int = 4, starts: int = 3, seed: int = 42) -> DataFrame:
+def segment_projection(spark: SparkSession, data_dir: str, k: int = 4, starts: int = KMEANS_STARTS,
+                       seed: int = 42) -> DataFrame:
     """First two principal-component coordinates per customer with its k-means segment."""
-    data, keep, _ = _reduced(spark, data_dir)
-    model, _ = sg.kmeans_best_of(data, "features", k, starts, seed)
-    out = model.transform(data)
-    pc2 = F.col("pc2") if keep >= 2 else F.lit(0.0)
-    return out.select(KEY, F.col("pc1").alias("x"), pc2.alias("y"), F.col("prediction").cast("int").alias("segment"))
-
-
+    reduced = reduced_customers(spark, data_dir)
+    model = sg.kmeans_best_of(reduced.rows, "components", k, starts, seed)
+    y = F.col("pc2") if len(reduced.components) > 1 else F.lit(0.0)
+    return model.transform(reduced.rows).select(KEY, F.col("pc1").alias("x"), y.alias("y"), F.col("segment").cast("int"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 
 from accountscope.config import run_path
 from accountscope.operators import evaluation as ev
+from accountscope.operators.attribution import attributions, strongest
+from accountscope.operators.ranking import seeded_sample
 from accountscope.operators.sampling import assign_folds, smote, split
-from accountscope.plans.common import log
+from accountscope.plans.common import data_version, log
 from accountscope.plans.features import KEY, LABEL, TARGET, churn_features, modelling_table, revenue_features
 from accountscope.plans.modelling import balanced_training_split
+from accountscope.plans.segments import segmentation_run
 
 CHURN_PARAMS = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8}
 # The churn trees see the features that separate the classes best; each fit chooses anew.
@@ -50,6 +54,10 @@ SEARCH_SPACE = {
 }
 
 
+#: Settings of the random search that are fitted at the same time.
+SEARCH_PARALLELISM = 8
+
+
 def _pipeline(features: list[str], estimator) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"), estimator])
 
@@ -109,39 +117,71 @@ def cross_validated_auc(prepared: list[tuple[DataFrame, DataFrame]], features: l
         return sorted(pool.map(one, range(len(prepared))))
 
 
-@dataclass
-class ChurnRun:
-    model_path: str
+@dataclass(frozen=True)
+class SavedModel:
+    """A fitted model, where it was saved, its ordered features and the rows it was fitted and is tested on."""
+
+    path: str
+    fitted: PipelineModel
     features: list[str]
+    train: DataFrame
+    test: DataFrame
+
+    def reload(self) -> PipelineModel:
+        return PipelineModel.load(f"{self.path}/model")
+
+
+_RUNS: dict[tuple, object] = {}
+
+
+def _once(key: tuple, make: Callable[[], object]) -> object:
+    """Results are kept for one application and one state of the input tables."""
+    if key not in _RUNS:
+        _RUNS[key] = make()
+    return _RUNS[key]
+
+
+def _save(spark: SparkSession, job: str, fitted: PipelineModel, features: list[str]) -> str:
+    path = run_path(spark, job)
+    fitted.save(f"{path}/model")
+    spark.createDataFrame([(json.dumps(features),)], "features string").write.json(f"{path}/features")
+    log.info("%s saved to %s", job, path)
+    return path
+
+
+def churn_model(spark: SparkSession, data_dir: str, withhold: bool = True) -> SavedModel:
+    """The churn classifier, fitted on the balanced training rows."""
+
+    def make() -> SavedModel:
+        feats = churn_features(modelling_table(spark, data_dir).df.columns, withhold_activity_counts=withhold)
+        train, test, _ = balanced_training_split(spark, data_dir, feats)
+        fitted = fit_classifier(train, feats, CHURN_PARAMS)
+        return SavedModel(_save(spark, "churn_model", fitted, feats), fitted, feats, train, test)
+
+    return _once((data_version(spark, data_dir), "churn model", withhold), make)
+
+
+@dataclass(frozen=True)
+class ChurnScores:
     metrics: dict
     folds: list
 
 
-_RUNS: dict[tuple, object] = {}
+def _churn_run(spark: SparkSession, data_dir: str, withhold: bool = True) -> ChurnScores:
+    """Hold-out metrics and cross-validation of the churn model."""
 
+    def make() -> ChurnScores:
+        model = churn_model(spark, data_dir, withhold)
+        metrics = holdout_metrics(churn_scores(model.reload(), model.test))
+        real = model.train.where(~F.col("synthetic")).drop("synthetic")
+        folds = cross_validated_auc(balanced_folds(real, model.features), model.features, CHURN_PARAMS)
+        aucs = [a for _, a, _ in folds if a is not None]
+        metrics["cv_roc_auc_mean"] = float(np.mean(aucs)) if aucs else None
+        metrics["cv_roc_auc_std"] = float(np.std(aucs)) if aucs else None
+        log.info("churn model: %s", metrics)
+        return ChurnScores(metrics, folds)
 
-def _churn_run(spark: SparkSession, data_dir: str, withhold: bool = True, params: dict | None = None) -> ChurnRun:
-    key = (spark.sparkContext.applicationId, data_dir, "churn", withhold, json.dumps(params or CHURN_PARAMS))
-    if key in _RUNS:
-        return _RUNS[key]
-    table = modelling_table(spark, data_dir)
-    feats = churn_features(table.df.columns, withhold_activity_counts=withhold)
-    train, test, _ = balanced_training_split(spark, data_dir, feats)
-    p = params or CHURN_PARAMS
-    model = fit_classifier(train, feats, p)
-    path = run_path(spark, "churn_model")
-    model.save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(feats),)], "features string").write.json(f"{path}/features")
-    reloaded = PipelineModel.load(f"{path}/model")
-    metrics = holdout_metrics(churn_scores(reloaded, test))
-    folds = cross_validated_auc(balanced_folds(train.where(~F.col("synthetic")).drop("synthetic"), feats), feats, p)
-    aucs = [a for _, a, _ in folds if a is not None]
-    metrics["cv_roc_auc_mean"] = float(np.mean(aucs)) if aucs else None
-    metrics["cv_roc_auc_std"] = float(np.std(aucs)) if aucs else None
-    log.info("churn model saved to %s: %s", path, metrics)
-    run = ChurnRun(path, feats, metrics, folds)
-    _RUNS[key] = run
-    return run
+    return _once((data_version(spark, data_dir), "churn scores", withhold), make)
 
 
 def _metric_frame(spark: SparkSession, metrics: dict, order: list[str]) -> DataFrame:
@@ -200,110 +240,135 @@ def random_search(spark: SparkSession, data_dir: str, settings: int = 20, folds:
     rtrain = split(table.df.where(F.col(TARGET).isNotNull()), KEY, None, 0.2, seed).where(
         F.col("split") == "train").drop("split")
     rfold = assign_folds(rtrain, KEY, None, folds, seed).persist()
-    rows = []
-    for i, p in enumerate(grid):
-        cv = cross_validated_auc(prepared, cfeats, p, seed)
-        rows.append(("churn", i, json.dumps(p), float(np.mean([a for _, a, _ in cv]))))
-        r2s = []
-        for f in range(folds):
-            model = fit_regressor(rfold.where(F.col("fold") != f), rfeats, p, seed)
-            pred = model.transform(rfold.where(F.col("fold") == f)).select(
-                F.col(TARGET).alias("actual"), F.col("prediction").alias("predicted"))
-            r2s.append(ev.regression_metrics(pred).first()["r2"])
-        rows.append(("revenue", i, json.dumps(p), float(np.mean([r for r in r2s if r is not None]))))
+
+    def score(i: int) -> list[tuple]:
+        aucs = [a for _, a, _ in cross_validated_auc(prepared, cfeats, grid[i], seed, 1) if a is not None]
+        r2s = cross_validated_r2(rfold, rfeats, grid[i], folds, seed)
+        return [(name, i, json.dumps(grid[i]), float(np.mean(found)) if found else None)
+                for name, found in (("churn", aucs), ("revenue", r2s))]
+
+    with ThreadPoolExecutor(SEARCH_PARALLELISM) as pool:
+        rows = [row for pair in pool.map(score, range(settings)) for row in pair]
+    rfold.unpersist()
     out = spark.createDataFrame(rows, "model string, candidate int, params string, cv_score double")
     best = out.groupBy("model").agg(F.max("cv_score").alias("_best"))
     return out.join(best, "model").withColumn("best", F.col("cv_score") == F.col("_best")).drop("_best")
 
 
-@dataclass
-class RevenueRun:
-    model_path: str
-    features: list[str]
+def cross_validated_r2(folded: DataFrame, features: list[str], params: dict, folds: int, seed: int) -> list[float]:
+    found = []
+    for f in range(folds):
+        model = fit_regressor(folded.where(F.col("fold") != f), features, params, seed)
+        found.append(ev.regression_metrics(_forecasts(model, folded.where(F.col("fold") == f))).first()["r2"])
+    return [r for r in found if r is not None]
+
+
+def _forecasts(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select(F.col(TARGET).alias("actual"), F.col("prediction").alias("predicted"))
+
+
+@dataclass(frozen=True)
+class RevenueChoice:
+    model: SavedModel
     kept: str
     candidates: dict
-    metrics: dict
-    importances: list
 
 
-def _revenue_run(spark: SparkSession, data_dir: str, seed: int = 42) -> RevenueRun:
-    key = (spark.sparkContext.applicationId, data_dir, "revenue")
-    if key in _RUNS:
-        return _RUNS[key]
-    table = modelling_table(spark, data_dir)
-    feats = revenue_features(table.df.columns)
-    data = table.df.where(F.col(TARGET).isNotNull()).select(KEY, TARGET, *feats)
-    labelled = split(data, KEY, None, 0.2, seed).persist()
-    train = labelled.where(F.col("split") == "train").drop("split")
-    test = labelled.where(F.col("split") == "test").drop("split")
-    cands, models = {}, {}
-    for name, p in REVENUE_CANDIDATES.items():
-        model = fit_regressor(train, feats, p, seed)
-        pred = model.transform(test).select(F.col(TARGET).alias("actual"), F.col("prediction").alias("predicted"))
-        m = ev.regression_metrics(pred, p=len(feats)).first().asDict()
-        cands[name], models[name] = m, model
-    kept = min(cands, key=lambda n: cands[n]["rmse"])
-    path = run_path(spark, "revenue_model")
-    models[kept].save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(feats),)], "features string").write.json(f"{path}/features")
-    folded = assign_folds(train, KEY, None, 5, seed).persist()
-    r2s = []
-    for f in range(5):
-        mdl = fit_regressor(folded.where(F.col("fold") != f), feats, REVENUE_CANDIDATES[kept], seed)
-        pred = mdl.transform(folded.where(F.col("fold") == f)).select(
-            F.col(TARGET).alias("actual"), F.col("prediction").alias("predicted"))
-        r2s.append(ev.regression_metrics(pred).first()["r2"])
-    r2s = [r for r in r2s if r is not None]
-    metrics = {k: cands[kept][k] for k in ("rmse", "mae", "r2", "adjusted_r2")}
-    metrics["cv_r2_mean"] = float(np.mean(r2s)) if r2s else None
-    metrics["cv_r2_std"] = float(np.std(r2s)) if r2s else None
-    imp = models[kept].stages[-1].featureImportances.toArray().tolist()
-    log.info("revenue candidates %s; kept %s saved to %s", cands, kept, path)
-    run = RevenueRun(path, feats, kept, cands, metrics, list(zip(feats, imp)))
-    _RUNS[key] = run
-    return run
-
-
-def train_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_model(spark: SparkSession, data_dir: str, seed: int = 42) -> RevenueChoice:
+    """The next-quarter revenue regressor with the lowest hold-out RMSE of three candidates."""
+
+    def make() -> RevenueChoice:
+        table = modelling_table(spark, data_dir)
+        feats = revenue_features(table.df.columns)
+        labelled = split(table.df.where(F.col(TARGET).isNotNull()).select(KEY, TARGET, *feats), KEY, None, 0.2, seed)
+        path = run_path(spark, "revenue_split")
+        labelled.write.parquet(path)
+        train, test = (spark.read.parquet(path).where(F.col("split") == part).drop("split") for part in ("train", "test"))
+        models = {name: fit_regressor(train, feats, p, seed) for name, p in REVENUE_CANDIDATES.items()}
+        scores = {name: ev.regression_metrics(_forecasts(model, test), p=len(feats)).first().asDict()
+                  for name, model in models.items()}
+        kept = min(scores, key=lambda name: scores[name]["rmse"])
+        log.info("revenue candidates %s; kept %s", scores, kept)
+        saved = SavedModel(_save(spark, "revenue_model", models[kept], feats), models[kept], feats, train, test)
+        rows = [(name, metric, value, name == kept) for name, found in scores.items() for metric, value in found.items()]
+        spark.createDataFrame(rows, "candidate string, metric string, value double, kept boolean").write.parquet(
+            f"{saved.path}/candidates")
+        return RevenueChoice(saved, kept, scores)
+
+    return _once((data_version(spark, data_dir), "revenue model", seed), make)
+
+
+def train_revenue_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Hold-out errors and 5-fold R2 of the kept next-quarter revenue model."""
-    run = _revenue_run(spark, data_dir)
-    return _metric_frame(spark, run.metrics, ["rmse", "mae", "r2", "adjusted_r2", "cv_r2_mean", "cv_r2_std"])
+    choice = revenue_model(spark, data_dir, seed)
+    folded = assign_folds(choice.model.train, KEY, None, 5, seed).persist()
+    r2s = cross_validated_r2(folded, choice.model.features, REVENUE_CANDIDATES[choice.kept], 5, seed)
+    folded.unpersist()
+    metrics = choice.candidates[choice.kept] | {
+        "cv_r2_mean": float(np.mean(r2s)) if r2s else None, "cv_r2_std": float(np.std(r2s)) if r2s else None}
+    return _metric_frame(spark, metrics, ["rmse", "mae", "r2", "adjusted_r2", "cv_r2_mean", "cv_r2_std"])
 
 
 def regressor_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """The fifteen largest impurity importances of the kept revenue model."""
-    run = _revenue_run(spark, data_dir)
-    ranked = sorted(run.importances, key=lambda t: (-t[1], t[0]))[:top]
+    model = revenue_model(spark, data_dir).model
+    importances = model.fitted.stages[-1].featureImportances.toArray()
+    ranked = sorted(zip(model.features, importances), key=lambda t: (-t[1], t[0]))[:top]
     return spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)],
                                  "rank int, feature string, importance double")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload each saved model and confirm it scores the modelling table identically."""
-    table = modelling_table(spark, data_dir)
-    rows = []
-    churn = _churn_run(spark, data_dir)
-    first = PipelineModel.load(f"{churn.model_path}/model")
-    again = PipelineModel.load(f"{churn.model_path}/model")
-    a = churn_scores(first, table.df).select(KEY, F.col("score").alias("a"))
-    b = churn_scores(again, table.df).select(KEY, F.col("score").alias("b"))
-    diff = a.join(b, KEY).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
-    rows.append(("churn", churn.model_path, len(churn.features), float(diff or 0.0), (diff or 0.0) == 0.0))
-    rev = _revenue_run(spark, data_dir)
-    m1 = PipelineModel.load(f"{rev.model_path}/model")
-    m2 = PipelineModel.load(f"{rev.model_path}/model")
-    p1 = m1.transform(table.df).select(KEY, F.col("prediction").alias("a"))
-    p2 = m2.transform(table.df).select(KEY, F.col("prediction").alias("b"))
-    d2 = p1.join(p2, KEY).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
-    rows.append(("revenue", rev.model_path, len(rev.features), float(d2 or 0.0), (d2 or 0.0) == 0.0))
-    return spark.createDataFrame(rows, "model string, path string, features int, max_abs_difference double, identical boolean")
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature of the churn model adds to a customer's log-odds of leaving."""
+    rows = modelling_table(spark, data_dir).df
+    drivers = attributions(churn_model(spark, data_dir).reload(), rows, KEY)
+    return drivers.select(KEY, F.inline("drivers"))
+
+
+def shap_importance(spark: SparkSession, data_dir: str, sample_rows: int = 500, seed: int = 42) -> DataFrame:
+    """Mean absolute attribution per feature over a seeded sample of test customers."""
+    model = churn_model(spark, data_dir)
+    chosen = seeded_sample(model.test, KEY, sample_rows, seed).select(KEY)
+    drivers = attributions(model.reload(), model.test.join(chosen, KEY), KEY)
+    return drivers.select(F.inline("drivers")).groupBy("feature").agg(
+        F.avg(F.abs("attribution")).alias("mean_absolute_attribution"), F.count(F.lit(1)).alias("customers"))
+
+
+def top_churn_drivers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The five features that move each customer's churn score most, strongest first."""
+    rows = modelling_table(spark, data_dir).df
+    drivers = attributions(churn_model(spark, data_dir).reload(), rows, KEY)
+    return drivers.select(KEY, strongest("drivers", top).alias("top_churn_drivers"))
+
+
+def _all_scores(rows: DataFrame, churn: PipelineModel, revenue: PipelineModel, segmentation: PipelineModel) -> DataFrame:
+    """Three models one after another on the same rows, without a join."""
+    given = rows.columns
+    scored = churn.transform(rows).select(*given, vector_to_array("probability")[1].alias("churn_probability"))
+    scored = revenue.transform(scored).select(
+        *given, "churn_probability", F.col("prediction").alias("predicted_next_quarter_revenue_usd"))
+    return segmentation.transform(scored).select(
+        KEY, "churn_probability", "predicted_next_quarter_revenue_usd", F.col("segment").cast("int"))
 
 
 def score_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability and next-quarter forecast per customer from the saved models."""
-    table = modelling_table(spark, data_dir)
-    churn = PipelineModel.load(f"{_churn_run(spark, data_dir).model_path}/model")
-    rev = PipelineModel.load(f"{_revenue_run(spark, data_dir).model_path}/model")
-    p = churn.transform(table.df).select(KEY, vector_to_array("probability")[1].alias("churn_probability"))
-    f = rev.transform(table.df).select(KEY, F.col("prediction").alias("predicted_next_quarter_revenue_usd"))
-    return p.join(f, KEY)
+    """Churn probability, next-quarter forecast and segment per customer from the three saved models."""
+    return _all_scores(modelling_table(spark, data_dir).df, churn_model(spark, data_dir).reload(),
+                       revenue_model(spark, data_dir).model.reload(),
+                       PipelineModel.load(f"{segmentation_run(spark, data_dir).path}/model"))
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compares the scores of each fitted model with those of its saved and reloaded copy."""
+    churn, revenue = churn_model(spark, data_dir), revenue_model(spark, data_dir).model
+    segmentation = segmentation_run(spark, data_dir)
+    fitted = _all_scores(modelling_table(spark, data_dir).df, churn.fitted, revenue.fitted, segmentation.fitted)
+    both = fitted.alias("a").join(score_all_models(spark, data_dir).alias("b"), KEY)
+    outputs = {"churn": ("churn_probability", churn.path), "segmentation": ("segment", segmentation.path),
+               "revenue": ("predicted_next_quarter_revenue_usd", revenue.path)}
+    gaps = both.agg(*[F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))).cast("double").alias(name)
+                      for name, (c, _) in outputs.items()])
+    return gaps.unpivot([], list(outputs), "model", "max_abs_difference").select(
+        "model", F.element_at(F.create_map(*[F.lit(v) for name, (_, path) in outputs.items() for v in (name, path)]),
+                              F.col("model")).alias("path"),
+        "max_abs_difference", (F.col("max_abs_difference") == 0).alias("identical"))
