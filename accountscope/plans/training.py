@@ -290,7 +290,8 @@ def revenue_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Revenue
         kept = min(scores, key=lambda name: scores[name]["rmse"])
         log.info("revenue candidates %s; kept %s", scores, kept)
         saved = SavedModel(_save(spark, "revenue_model", models[kept], feats), models[kept], feats, train, test)
-        rows = [(name, metric, value, name == kept) for name, found in scores.items() for metric, value in found.items()]
+        rows = [(name, metric, None if value is None else float(value), name == kept)
+                for name, found in scores.items() for metric, value in found.items()]
         spark.createDataFrame(rows, "candidate string, metric string, value double, kept boolean").write.parquet(
             f"{saved.path}/candidates")
         return RevenueChoice(saved, kept, scores)
