@@ -170,3 +170,20 @@ def components_to_keep(ratios: Sequence[float], threshold: float = 0.90) -> int:
         if cum > threshold:
             return i + 1
     return len(ratios)
+
+
+def ward_groups(centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Group number of each centre after Ward merges: the pair whose union adds least inertia joins first."""
+    centres, sizes = centres.astype(float), sizes.astype(float)
+    group = np.arange(len(sizes))
+    alive = list(range(len(sizes)))
+    while len(alive) > k:
+        c, n = centres[alive], sizes[alive]
+        added = n[:, None] * n / (n[:, None] + n) * ((c[:, None] - c) ** 2).sum(-1)
+        np.fill_diagonal(added, np.inf)
+        a, b = (alive[i] for i in np.unravel_index(added.argmin(), added.shape))
+        centres[a] = (sizes[a] * centres[a] + sizes[b] * centres[b]) / (sizes[a] + sizes[b])
+        sizes[a] += sizes[b]
+        group[group == b] = a
+        alive.remove(b)
+    return np.searchsorted(np.sort(alive), group)

@@ -34,6 +34,7 @@ from accountscope.operators.derived import (
 )
 from accountscope.operators.joins import (
     business_context as business_context_op,
+    first_dimension_rows,
     grain_checked_join as grain_checked_join_op,
     join_dimensions as join_dimensions_op,
     join_fact_aggregates as join_fact_aggregates_op,
@@ -238,9 +239,9 @@ def business_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grain_checked_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with their geography, failing when a used Geo_ID has several geography rows."""
+    """Customers with the first stored row of their geography; fails if the join would multiply customers."""
     cust = customers(spark, data_dir, KEY, "Geo_ID")
-    geo = table(spark, data_dir, "geographies")
+    geo = first_dimension_rows(table(spark, data_dir, "geographies", ordered=True), "Geo_ID")
     return grain_checked_join_op(cust, geo, "Geo_ID", ["Country", "Market_Tier"]).select(
         KEY, "Geo_ID", "Country", "Market_Tier"
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, SQLTransformer, StandardScaler, VectorAssembler
@@ -255,3 +256,25 @@ def segment_projection(spark: SparkSession, data_dir: str, k: int = 4, starts: i
     model = sg.kmeans_best_of(reduced.rows, "components", k, starts, seed)
     y = F.col("pc2") if len(reduced.components) > 1 else F.lit(0.0)
     return model.transform(reduced.rows).select(KEY, F.col("pc1").alias("x"), y.alias("y"), F.col("segment").cast("int"))
+
+
+def ward_crosscheck(spark: SparkSession, data_dir: str, small_groups: int = 200, seed: int = 42) -> DataFrame:
+    """Compares the chosen k-means segments with a Ward partition into as many segments.
+
+    Ward needs every pair, so k-means first sums customers up in a few hundred small groups;
+    the merges then run on the centres and sizes of those groups.
+    """
+    k, *kmeans_scores = next(row[:3] for row in segmentation_run(spark, data_dir).scores if row[-1])
+    reduced = reduced_customers(spark, data_dir)
+    labelled = sg.kmeans_best_of(reduced.rows, "components", small_groups, 1, seed).transform(reduced.rows).persist()
+    found = sg.centres(labelled, "segment", reduced.components).collect()
+    groups = sg.ward_groups(np.array([[r[c] for c in reduced.components] for r in found]),
+                            np.array([r["size"] for r in found]), k)
+    merged = F.create_map(*[F.lit(int(v)) for r, g in zip(found, groups) for v in (r["segment"], g)])
+    ward = labelled.withColumn("segment", F.element_at(merged, F.col("segment"))).persist()
+    silhouette_of = ClusteringEvaluator(featuresCol="components", predictionCol="segment")
+    rows = [("kmeans", k, *kmeans_scores),
+            ("ward", k, silhouette_of.evaluate(ward), sg.davies_bouldin(ward, "segment", reduced.components))]
+    labelled.unpersist()
+    ward.unpersist()
+    return spark.createDataFrame(rows, "method string, segments int, silhouette double, davies_bouldin double")

@@ -13,6 +13,7 @@ from accountscope.operators.aggregates import customer_quarter_revenue, quarterl
 from accountscope.operators.derived import revenue_ratio_exprs
 from accountscope.operators.encoding import sanitise_local, sanitise_names
 from accountscope.operators.fusion import add_percentile_scores
+from accountscope.operators.joins import GrainCheckError, grain_checked_join
 from accountscope.operators.pairs import k_nearest
 from accountscope.operators.ranking import average_rank_fraction, exact_quantiles
 from accountscope.operators.sampling import assign_folds, smote, split
@@ -183,3 +184,21 @@ def test_sanitise_names(spark):
     assert {got["Continent_Asia_Pacific"], got["Continent_asia pacific"]} == {"Continent_Asia_Pacific", "Continent_asia_pacific_2"}
     local = sanitise_local(["Continent_Asia_Pacific", "Continent_asia pacific"])
     assert local["Continent_asia pacific"] == "Continent_asia_pacific_2"
+
+
+def test_ward_merges_the_pairs_that_add_least_inertia():
+    centres = np.array([[0.0], [30.0], [1.0], [12.0], [10.0]])
+    groups = sg.ward_groups(centres, np.ones(5), 3)
+    assert groups[0] == groups[2] and groups[3] == groups[4] and len({*groups.tolist()}) == 3
+    # Sizes count: two big groups one apart cost more to merge than two single rows two apart.
+    heavy = sg.ward_groups(np.array([[0.0], [1.0], [10.0], [12.0]]), np.array([100, 100, 1, 1]), 3)
+    assert heavy[2] == heavy[3] and heavy[0] != heavy[1]
+
+
+def test_grain_check_fails_only_for_repeated_keys_in_use(spark):
+    customers = spark.createDataFrame([(1, 5), (2, None), (3, 8)], "Customer_ID long, Geo_ID long")
+    unused = spark.createDataFrame([(5, "A"), (6, "B"), (6, "C")], "Geo_ID long, Country string")
+    got = {r["Customer_ID"]: r["Country"] for r in grain_checked_join(customers, unused, "Geo_ID").collect()}
+    assert got == {1: "A", 2: None, 3: None}
+    with pytest.raises(GrainCheckError, match="grain check"):
+        grain_checked_join(customers, unused.unionByName(unused), "Geo_ID")
