@@ -10,6 +10,7 @@ from accountscope.functions.text import currency_amounts, grounded_figures
 from accountscope.operators import evaluation as ev
 from accountscope.operators import segmentation as sg
 from accountscope.operators.aggregates import customer_quarter_revenue, quarterly_revenue_profile
+from accountscope.operators.briefings import ModelUnavailable, generate
 from accountscope.operators.derived import revenue_ratio_exprs
 from accountscope.operators.encoding import sanitise_local, sanitise_names
 from accountscope.operators.fusion import add_percentile_scores
@@ -202,3 +203,17 @@ def test_grain_check_fails_only_for_repeated_keys_in_use(spark):
     assert got == {1: "A", 2: None, 3: None}
     with pytest.raises(GrainCheckError, match="grain check"):
         grain_checked_join(customers, unused.unionByName(unused), "Geo_ID")
+
+
+def test_briefings_move_on_to_the_next_model(spark):
+    def spent(prompt, profile):
+        raise ModelUnavailable("out of quota")
+
+    def works(prompt, profile):
+        return f"Account {profile['customer_id']}", "STOP"
+
+    rows = spark.createDataFrame([(i, f'{{"customer_id": {i}}}') for i in range(3)], "Customer_ID long, Profile_Json string")
+    made = generate(rows, {"first": spent, "second": works}).collect()
+    assert {(r["Customer_ID"], r["Model_Name"], r["Body"]) for r in made} == {(i, "second", f"Account {i}") for i in range(3)}
+    with pytest.raises(Exception, match="no text model is left"):
+        generate(rows, {"first": spent}).collect()
