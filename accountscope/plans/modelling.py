@@ -86,8 +86,8 @@ def balanced_training_split(spark: SparkSession, data_dir: str, features: list[s
     train_real = labelled.where(F.col("split") == "train").drop("split")
     train = smote_op(train_real, KEY, LABEL, feats, 1, 5, seed)
     root = run_path(spark, "training_split")
-    train.write.parquet(f"{root}/train")
-    test.write.parquet(f"{root}/test")
+    train.hint("rebalance").write.parquet(f"{root}/train")
+    test.hint("rebalance").write.parquet(f"{root}/test")
     log.info("train and test tables written to %s", root)
     return spark.read.parquet(f"{root}/train"), spark.read.parquet(f"{root}/test"), feats
 

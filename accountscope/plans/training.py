@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -62,12 +62,20 @@ def _pipeline(features: list[str], estimator) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"), estimator])
 
 
-def fit_classifier(train: DataFrame, features: list[str], params: dict, seed: int = 42) -> PipelineModel:
+def _feature_choice(features: list[str]) -> list:
+    """Stages that put the features which separate the classes best into one vector."""
     assembled = VectorAssembler(inputCols=features, outputCol="all_features", handleInvalid="keep")
     chosen = UnivariateFeatureSelector(featuresCol="all_features", outputCol="features", labelCol=LABEL)
     chosen.setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(CHURN_TOP_FEATURES)
-    trees = GBTClassifier(labelCol=LABEL, featuresCol="features", seed=seed, **params)
-    return Pipeline(stages=[assembled, chosen, trees]).fit(train)
+    return [assembled, chosen]
+
+
+def _churn_trees(params: dict, seed: int) -> GBTClassifier:
+    return GBTClassifier(labelCol=LABEL, featuresCol="features", seed=seed, **params)
+
+
+def fit_classifier(train: DataFrame, features: list[str], params: dict, seed: int = 42) -> PipelineModel:
+    return Pipeline(stages=[*_feature_choice(features), _churn_trees(params, seed)]).fit(train)
 
 
 def fit_regressor(train: DataFrame, features: list[str], params: dict, seed: int = 42) -> PipelineModel:
@@ -75,7 +83,7 @@ def fit_regressor(train: DataFrame, features: list[str], params: dict, seed: int
     return _pipeline(features, est).fit(train)
 
 
-def churn_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
+def churn_scores(model: Model, df: DataFrame) -> DataFrame:
     out = model.transform(df).select(KEY, F.col(LABEL).alias("label"),
                                      vector_to_array("probability")[1].alias("score"))
     return ev.with_prediction(out)
@@ -91,26 +99,35 @@ def holdout_metrics(scored: DataFrame) -> dict[str, float]:
 
 def balanced_folds(train_real: DataFrame, features: list[str], folds: int = 5,
                    seed: int = 42) -> list[tuple[DataFrame, DataFrame]]:
-    """(rows to fit, rows to validate) per fold, written once; only rows to fit are balanced by SMOTE."""
-    path = run_path(train_real.sparkSession, "folds")
-    assign_folds(train_real, KEY, LABEL, folds, seed).write.parquet(f"{path}/all")
-    folded = train_real.sparkSession.read.parquet(f"{path}/all")
+    """(rows to fit, rows to validate) per fold: key, label and the vector of features chosen on the rows to fit.
+
+    Only rows to fit are balanced by SMOTE.  Both tables are written, so that any number of settings can be
+    tried on them.  Boosting runs a job for each level of each tree, so they are written in few, full
+    partitions: a small table then costs one task a job.
+    """
+    spark, path = train_real.sparkSession, run_path(train_real.sparkSession, "folds")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.hint("rebalance").write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    folded = written(assign_folds(train_real, KEY, LABEL, folds, seed), "all")
     out = []
     for f in range(folds):
-        others = folded.where(F.col("fold") != f).drop("fold")
-        smote(others, KEY, LABEL, features, 1, 5, seed).write.parquet(f"{path}/fit{f}")
-        fit_rows = train_real.sparkSession.read.parquet(f"{path}/fit{f}")
-        out.append((fit_rows, folded.where(F.col("fold") == f).drop("fold")))
+        balanced = written(smote(folded.where(F.col("fold") != f).drop("fold"), KEY, LABEL, features, 1, 5, seed), f"balanced{f}")
+        choice = Pipeline(stages=_feature_choice(features)).fit(balanced)
+        fit_rows, valid = (choice.transform(rows).select(KEY, LABEL, "features") for rows in (balanced, folded.where(F.col("fold") == f)))
+        out.append((written(fit_rows, f"fit{f}"), written(valid, f"valid{f}")))
     return out
 
 
-def cross_validated_auc(prepared: list[tuple[DataFrame, DataFrame]], features: list[str], params: dict,
-                        seed: int = 42, parallelism: int = 3) -> list[tuple[int, float, int]]:
+def cross_validated_auc(prepared: list[tuple[DataFrame, DataFrame]], params: dict, seed: int = 42,
+                        parallelism: int = 3) -> list[tuple[int, float, int]]:
     """(fold, AUC, validation rows) over folds from ``balanced_folds``."""
 
     def one(f: int) -> tuple[int, float, int]:
         fit_rows, valid = prepared[f]
-        scored = churn_scores(fit_classifier(fit_rows, features, params, seed), valid)
+        scored = churn_scores(_churn_trees(params, seed).fit(fit_rows), valid)
         return f, ev.roc_auc_value(scored), valid.count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -174,7 +191,7 @@ def _churn_run(spark: SparkSession, data_dir: str, withhold: bool = True) -> Chu
         model = churn_model(spark, data_dir, withhold)
         metrics = holdout_metrics(churn_scores(model.reload(), model.test))
         real = model.train.where(~F.col("synthetic")).drop("synthetic")
-        folds = cross_validated_auc(balanced_folds(real, model.features), model.features, CHURN_PARAMS)
+        folds = cross_validated_auc(balanced_folds(real, model.features), CHURN_PARAMS)
         aucs = [a for _, a, _ in folds if a is not None]
         metrics["cv_roc_auc_mean"] = float(np.mean(aucs)) if aucs else None
         metrics["cv_roc_auc_std"] = float(np.std(aucs)) if aucs else None
@@ -239,10 +256,10 @@ def random_search(spark: SparkSession, data_dir: str, settings: int = 20, folds:
     rfeats = revenue_features(table.df.columns)
     rtrain = split(table.df.where(F.col(TARGET).isNotNull()), KEY, None, 0.2, seed).where(
         F.col("split") == "train").drop("split")
-    rfold = assign_folds(rtrain, KEY, None, folds, seed).persist()
+    rfold = assign_folds(rtrain, KEY, None, folds, seed).hint("rebalance").persist()
 
     def score(i: int) -> list[tuple]:
-        aucs = [a for _, a, _ in cross_validated_auc(prepared, cfeats, grid[i], seed, 1) if a is not None]
+        aucs = [a for _, a, _ in cross_validated_auc(prepared, grid[i], seed, 1) if a is not None]
         r2s = cross_validated_r2(rfold, rfeats, grid[i], folds, seed)
         return [(name, i, json.dumps(grid[i]), float(np.mean(found)) if found else None)
                 for name, found in (("churn", aucs), ("revenue", r2s))]
@@ -282,7 +299,7 @@ def revenue_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Revenue
         feats = revenue_features(table.df.columns)
         labelled = split(table.df.where(F.col(TARGET).isNotNull()).select(KEY, TARGET, *feats), KEY, None, 0.2, seed)
         path = run_path(spark, "revenue_split")
-        labelled.write.parquet(path)
+        labelled.hint("rebalance").write.parquet(path)
         train, test = (spark.read.parquet(path).where(F.col("split") == part).drop("split") for part in ("train", "test"))
         models = {name: fit_regressor(train, feats, p, seed) for name, p in REVENUE_CANDIDATES.items()}
         scores = {name: ev.regression_metrics(_forecasts(model, test), p=len(feats)).first().asDict()
@@ -302,7 +319,7 @@ def revenue_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Revenue
 def train_revenue_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Hold-out errors and 5-fold R2 of the kept next-quarter revenue model."""
     choice = revenue_model(spark, data_dir, seed)
-    folded = assign_folds(choice.model.train, KEY, None, 5, seed).persist()
+    folded = assign_folds(choice.model.train, KEY, None, 5, seed).hint("rebalance").persist()
     r2s = cross_validated_r2(folded, choice.model.features, REVENUE_CANDIDATES[choice.kept], 5, seed)
     folded.unpersist()
     metrics = choice.candidates[choice.kept] | {
