@@ -1,9 +1,9 @@
-"""Model fits on small built rows."""
+"""Model fits on small built rows, and the table of their metrics."""
 
 import random
 
 from accountscope.operators.evaluation import roc_auc_value
-from accountscope.plans import training
+from accountscope.plans import profile_jobs, training
 
 
 def test_prepared_folds_score_like_whole_pipelines(spark):
@@ -21,3 +21,14 @@ def test_prepared_folds_score_like_whole_pipelines(spark):
     balanced, others = spark.read.parquet(f"{folder}/balanced0"), spark.read.parquet(f"{folder}/all").where("fold = 0")
     whole = training.churn_scores(training.fit_classifier(balanced, names, params), others)
     assert training.cross_validated_auc(prepared, params)[0][1] == roc_auc_value(whole)
+
+
+def test_metrics_table_lists_every_run(spark, sf001, monkeypatch):
+    # Invented metrics stand for those of the two models, whose training has tests of its own.
+    for name, value in (("train_churn_model", 0.7), ("train_revenue_model", 0.9)):
+        made = spark.createDataFrame([("score", value)], "metric string, value double")
+        monkeypatch.setattr(profile_jobs, name, lambda *_, made=made: made)
+    found = {(r.run, r.metric): r.value for r in profile_jobs.metrics_table(spark, sf001).collect()}
+    assert {run for run, _ in found} == {"churn_model", "revenue_model", "fusion_quality", "briefing_audit"}
+    assert found["churn_model", "score"] == 0.7 and found["revenue_model", "score"] == 0.9
+    assert found["fusion_quality", "one_row_per_customer"] == 1.0
