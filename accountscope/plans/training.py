@@ -47,6 +47,7 @@ REVENUE_CANDIDATES = {
     "fixed": {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 1.0},
     "default": {"maxIter": 20, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 1.0},
 }
+# Few trees, so that a search ends soon on small tables; give ``random_search`` a wider space for a full tuning.
 SEARCH_SPACE = {
     "maxIter": [5, 10, 20], "maxDepth": [2, 3, 4, 5], "stepSize": [0.05, 0.1, 0.2],
     "subsamplingRate": [0.7, 0.85, 1.0], "minInstancesPerNode": [1, 5, 10],
@@ -245,10 +246,14 @@ def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "variant string, metric string, value double")
 
 
-def random_search(spark: SparkSession, data_dir: str, settings: int = 20, folds: int = 3, seed: int = 42) -> DataFrame:
-    """Score sampled boosted-tree settings by 3-fold cross-validation for churn (AUC) and revenue (R2)."""
+def random_search(spark: SparkSession, data_dir: str, settings: int = 20, folds: int = 3, seed: int = 42,
+                  space: dict[str, list] = SEARCH_SPACE) -> DataFrame:
+    """Score sampled boosted-tree settings by 3-fold cross-validation for churn (AUC) and revenue (R2).
+
+    ``space`` lists the values to draw from for each parameter of the trees; ``maxIter`` is their number.
+    """
     rng = random.Random(seed)
-    grid = [{k: rng.choice(v) for k, v in SEARCH_SPACE.items()} for _ in range(settings)]
+    grid = [{k: rng.choice(v) for k, v in space.items()} for _ in range(settings)]
     table = modelling_table(spark, data_dir)
     cfeats = churn_features(table.df.columns)
     train, _, _ = balanced_training_split(spark, data_dir, cfeats)

@@ -1,6 +1,8 @@
 """Model fits on small built rows, and the table of their metrics."""
 
+import json
 import random
+from types import SimpleNamespace
 
 from accountscope.operators.evaluation import roc_auc_value
 from accountscope.plans import profile_jobs, training
@@ -32,3 +34,17 @@ def test_metrics_table_lists_every_run(spark, sf001, monkeypatch):
     assert {run for run, _ in found} == {"churn_model", "revenue_model", "fusion_quality", "briefing_audit"}
     assert found["churn_model", "score"] == 0.7 and found["revenue_model", "score"] == 0.9
     assert found["fusion_quality", "one_row_per_customer"] == 1.0
+
+
+def test_search_draws_from_the_given_space(spark, monkeypatch):
+    # Invented rows and scores: a setting is as good as it has trees.
+    rows = spark.createDataFrame([(i, i % 2, float(i), False) for i in range(12)],
+                                 f"{training.KEY} long, {training.LABEL} int, {training.TARGET} double, synthetic boolean")
+    monkeypatch.setattr(training, "modelling_table", lambda *_: SimpleNamespace(df=rows))
+    monkeypatch.setattr(training, "balanced_training_split", lambda *_: (rows, rows, None))
+    monkeypatch.setattr(training, "balanced_folds", lambda *_: [])
+    monkeypatch.setattr(training, "cross_validated_auc", lambda _, params, *__: [(0, params["maxIter"] / 1000, 1)])
+    monkeypatch.setattr(training, "cross_validated_r2", lambda _, __, params, *___: [params["maxIter"] / 1000])
+    found = training.random_search(spark, "", settings=12, space={"maxIter": [200, 800], "maxDepth": [3]}).collect()
+    assert {json.loads(r.params)["maxIter"] for r in found} == {200, 800} and len(found) == 24
+    assert {r.best for r in found if json.loads(r.params)["maxIter"] == 800} == {True}
