@@ -166,6 +166,20 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     assert judge_urls(table.where("false"), "url", URL_RULES).count() == 0
 
 
+def test_url_rules_are_mined_from_labels_on_all_parts(spark):
+    # Made-up URLs and labels; the long path would give 2**30 combinations if each word counted by itself.
+    long_path = "/".join(f"w{i}" for i in range(30))
+    seen = [("http://www.spam-farm.example.com/en/", "block"), ("http://www.fine.example.com/en/", "allow"),
+            ("http://www.other.example.com/en/deep/pills/", "block"), ("http://www.other.example.com/en/deep/books/", "allow"),
+            ("http://www.last.example.com/en/?ad=1&n=", "block"), (f"http://www.last.example.com/{long_path}/", "allow")]
+    rows = [(f"{url}{i}", label) for url, label in seen for i in range(20)]
+    new = {"http://spam-farm.example.com/fr/x": "block", "http://fine.example.com/fr/x": "allow", "http://example.com/a/pills/x": "block",
+           "http://example.com/a/books/x": "allow", "http://example.com/?ad=1": "block", "http://example.com/a/w29": "allow"}
+    table = spark.createDataFrame(rows + [(url, None) for url in new], "url string, label string")
+    found = judge_urls(table, "url", [], default="none", label_col="label").where("label is null").collect()
+    assert {r.url: r.judged.verdict for r in found} == new
+
+
 def test_secrets_and_their_places(spark):
     # Made-up credentials.
     texts = ["😀 PassWord = 'abcdef12' token=ab api_key: AKIA" + "Z" * 16, "x" + "0a" * 13 + " secret=token:abcdefg", *ODD_TEXTS]
