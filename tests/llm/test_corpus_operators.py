@@ -101,6 +101,19 @@ def test_benchmark_windows_match_brute_force():
             assert sum(len(ngrams.words(text[s["start"]:s["end"]])) for s in got["spans"]) == len(hit)
 
 
+def test_benchmark_in_blocks_matches_like_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 5)
+    rng = random.Random(6)
+    items = [(i, " ".join(rng.choices("ab", k=rng.choice([0, 2, 13, 40])))) for i in range(12)] + [(12, None)]
+    texts = [" ".join(rng.choices("abC", [9, 9, 1], k=rng.randint(0, 60))) for _ in range(40)] + [items[5][1], items[7][1], None, ""]
+    benchmark = spark.createDataFrame([*items, (None, "a b")], "item long, text string")
+    whole = decontamination.matches(texts, decontamination.windows_of(items)).to_pylist()
+    for block_words in (30, 10_000):
+        match = decontamination.benchmark_matcher(benchmark, "item", "text", block_words=block_words)
+        found = docs(spark, texts).select("doc_id", match(F.col("text")).alias("m")).collect()
+        assert [r.m.asDict(recursive=True) for r in sorted(found)] == whole
+
+
 @needs_tokenizers
 def test_sentencepiece_ids_counts_and_round_trip(spark):
     model = tokenizer_file("piece_bpe_32k.model")
