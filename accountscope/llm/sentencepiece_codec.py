@@ -27,17 +27,38 @@ def encoder(model: bytes) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = worker_table(SentencePieceTable, model)
         for batch in batches:
-            parts = []
-            for start in range(0, len(batch), TEXTS_AT_A_TIME):
-                ids = [table.token_bytes(value.as_py()) for value in batch.slice(start, TEXTS_AT_A_TIME)]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat))
+            parts = [_ids(table, batch.slice(i, TEXTS_AT_A_TIME)) for i in range(0, len(batch), TEXTS_AT_A_TIME)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode
 
 
+def _ids(table: SentencePieceTable, texts: pa.Array) -> pa.ListArray:
+    ids = [table.token_bytes(value.as_py()) for value in texts]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def round_trip(model: bytes) -> Callable[[Column], Column]:
+    """Text -> its token ids and the text that they decode to.
+
+    The same worker does both; an encoder and a decoder column take two workers and their memory.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = worker_table(SentencePieceTable, model)
+        for batch in batches:
+            parts = []
+            for start in range(0, len(batch), TEXTS_AT_A_TIME):
+                ids = _ids(table, batch.slice(start, TEXTS_AT_A_TIME))
+                decoded = pa.array([table.processor.decode(value.as_py()) for value in ids], pa.string())
+                parts.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+
+    return both
+
+
 def decoder(model: bytes) -> Callable[[Column], Column]:
     """Token ids -> text.  Null counts as no ids, which give an empty text."""
 

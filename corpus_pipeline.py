@@ -1,4 +1,4 @@
-"""Cleans a document table for training and encodes what is left.
+"""Cleans a document table for training, encodes what is left and decodes it again.
 
 ``STAGES`` lists the steps in order.  Each takes a session, the documents that the step
 before kept and the folder with the labels and benchmark tables.  ``run`` applies them,
@@ -15,7 +15,7 @@ from accountscope.llm import jobs
 from accountscope.llm.decontamination import benchmark_matcher
 from accountscope.llm.exact_dedup import without_exact_duplicates
 from accountscope.llm.near_duplicates import without_near_duplicates
-from accountscope.llm.sentencepiece_codec import encoder
+from accountscope.llm.sentencepiece_codec import round_trip
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,10 +40,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.where(~jobs.is_contaminated(match["n_words"], match["n_hit"]))
 
 
-def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document that is left."""
-    encode = encoder(jobs.tokenizer_file("piece_bpe_32k.model"))
-    return docs.select("doc_id", encode(F.col("text")).alias("ids"))
+def encode_and_decode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of each document that is left, and the text that they decode to."""
+    both = round_trip(jobs.tokenizer_file("piece_bpe_32k.model"))(F.col("text"))
+    return docs.select("doc_id", both.alias("both")).select("doc_id", "both.ids", "both.decoded")
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("n-gram Jaccard join", drop_near_copies),
     ("benchmark decontamination", drop_contaminated),
-    ("SentencePiece encoding", encode_texts),
+    ("SentencePiece encoding and decoding", encode_and_decode_texts),
 ]
 
 
