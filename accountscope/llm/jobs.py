@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountscope.config import run_path
+from accountscope.llm import byte_pair_codec
+from accountscope.llm.centroid_clusters import cluster_vectors
 from accountscope.llm.chat_format import format_turns, read_turns
 from accountscope.llm.decontamination import benchmark_matcher
 from accountscope.llm.exact_dedup import exact_duplicates
 from accountscope.llm.near_duplicates import near_duplicates
+from accountscope.llm.periodic_runs import run_finder
 from accountscope.llm.quality_classifier import QualityModel, fit_quality_model
 from accountscope.llm.secret_scan import BASE_RULES, find_secrets
 from accountscope.llm.sentencepiece_codec import decoder, encoder
@@ -197,3 +200,50 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+#: Components of an embedding.
+EMBEDDING_SIZE = 64
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each usable embedding, with its squared distance to the centroid and the sums of these distances."""
+    found = cluster_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", EMBEDDING_SIZE)
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in found.centroids]
+    sums = {row.cluster: row.inertia for row in found.assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = spark.createDataFrame(
+        [(c, sums[c], sum(sums.values()), digests[c]) for c in sums], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    )
+    return found.assigned.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def describe_repeats(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the one with most periods, and digests of all and of the collapsed text."""
+    found = documents.select("doc_id", run_finder()(F.col("text")).alias("found")).select("doc_id", "found.*")
+    most = F.reduce(
+        "runs", F.lit(None).cast("struct<start: long, length: long, period: long>"),
+        lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best),
+    )
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("*", most.alias("most")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token ids of each document and the text they decode to, as digests."""
+    both = byte_pair_codec.round_trip(tokenizer_file("byte_bpe_50k.json"))
+    coded = table(spark, data_dir, "documents").select("doc_id", both(F.col("text")).alias("coded"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
