@@ -27,7 +27,7 @@ from accountscope.llm.secret_scan import BASE_RULES, find_secrets
 from accountscope.llm.sentencepiece_codec import decoder, encoder
 from accountscope.llm.token_counts import token_counter
 from accountscope.llm.token_files import read_token_files, write_token_files
-from accountscope.llm.token_table import ByteLevelTable, SentencePieceTable, read_model
+from accountscope.llm.token_table import SentencePieceTable, read_model
 from accountscope.llm.url_filter import UrlRule, judge_urls
 
 #: Texts with more tokens than this do not fit one training sequence.
@@ -117,7 +117,7 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_and_read_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the documents as token files and describes what is read back."""
     model, folder = tokenizer_file("byte_bpe_50k.json"), run_path(spark, "token_files")
-    write_token_files(table(spark, data_dir, "documents"), "doc_id", "text", ByteLevelTable, model, 50_257, 0, folder)
+    write_token_files(table(spark, data_dir, "documents"), "doc_id", "text", model, 0, folder)
     return read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"),
         "start",

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accountscope.llm.token_table import PieceTable, worker_table
+from accountscope.llm.byte_pair_codec import encoder, split_words, worker_codec
 
 BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 65_536
@@ -37,24 +37,22 @@ BLOCK = (
 )
 
 
-def write_token_files(
-    documents: DataFrame, id_col: str, text_col: str, kind: type[PieceTable], model: bytes, vocabulary: int, end_id: int, folder: str
-) -> None:
+def write_token_files(documents: DataFrame, id_col: str, text_col: str, model: bytes, end_id: int, folder: str) -> None:
     """Encodes every whole text, appends ``end_id`` and writes the ids in ascending document order.
 
-    A null text has the end id alone.  Rows without an id come first.  Rows with one id
-    are ordered by text.
+    ``model`` is a byte-level BPE tokenizer's file.  A null text has the end id alone.  Rows
+    without an id come first.  Rows with one id are ordered by text.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    width = 2 if vocabulary <= 1 << 16 else 4
-    dictionary = _trained(texts, kind, model, width)
+    width = 2 if max(end_id + 1, len(worker_codec(model).pieces)) <= 1 << 16 else 4
+    dictionary = _trained(texts, model, width)
     name = sha256(dictionary).hexdigest()
     spark = documents.sparkSession
     spark.createDataFrame([(name, bytearray(dictionary), width)], "hash string, content binary, width int").coalesce(1).write.parquet(f"{folder}/dictionary")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, pack = worker_table(kind, model), _compressor(dictionary)
-        end, part, before = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
+        codec, pack = worker_codec(model), _compressor(dictionary)
+        part, before = TaskContext.get().partitionId(), 0
         ids, lengths, frames, size = [], [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -63,20 +61,23 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, BLOCK_TYPES, strict=True)], names=BLOCK_NAMES)
 
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = table.token_bytes(text.as_py()) + end
-                frames.append(pack.compress(np.frombuffer(tokens, "<u4").astype(f"<u{width}").tobytes()))
-                ids.append(key.as_py()), lengths.append(len(tokens) // 4)
-                size += len(frames[-1])
-                if size >= BLOCK_BYTES:
-                    yield block()
-                    before += sum(lengths)
-                    ids, lengths, frames, size = [], [], [], 0
+            keys = iter(batch.column(0).to_pylist())
+            for tokens, ends in codec.encode(batch.column(1)):
+                content = memoryview(np.insert(tokens, ends[1:], end_id).astype(f"<u{width}").tobytes())
+                ends = (ends + np.arange(len(ends))).tolist()
+                for start, end in zip(ends[:-1], ends[1:], strict=True):
+                    frames.append(pack.compress(content[start * width:end * width]))
+                    ids.append(next(keys)), lengths.append(end - start)
+                    size += len(frames[-1])
+                    if size >= BLOCK_BYTES:
+                        yield block()
+                        before += sum(lengths)
+                        ids, lengths, frames, size = [], [], [], 0
         if ids:
             yield block()
 
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
-    ordered.mapInArrow(blocks, BLOCK).write.parquet(f"{folder}/blocks")
+    ordered.select("id", split_words(F.col("text"))).mapInArrow(blocks, BLOCK).write.parquet(f"{folder}/blocks")
     sizes = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(
         F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n")
     )
@@ -126,13 +127,12 @@ def read_token_files(spark: SparkSession, folder: str, document: int | None = No
     return placed.select(*columns).mapInArrow(documents, "id long, start long, tokens binary")
 
 
-def _trained(texts: DataFrame, kind: type[PieceTable], model: bytes, width: int) -> bytes:
+def _trained(texts: DataFrame, model: bytes, width: int) -> bytes:
     """A dictionary from an even sample of short texts; empty where there are too few to train one."""
     one_in = max(1, texts.count() // SAMPLE_TEXTS)
     chosen = texts.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES) & (F.pmod(F.xxhash64("id", "text"), F.lit(one_in)) == 0))
-    table = worker_table(kind, model)
-    rows = chosen.select("text").limit(2 * SAMPLE_TEXTS).collect()
-    samples = [np.frombuffer(table.token_bytes(r.text), "<u4").astype(f"<u{width}").tobytes() for r in rows]
+    rows = chosen.limit(2 * SAMPLE_TEXTS).select(encoder(model)(F.col("text")).alias("ids")).collect()
+    samples = [np.frombuffer(r.ids, "<u4").astype(f"<u{width}").tobytes() for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:

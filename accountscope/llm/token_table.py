@@ -9,15 +9,12 @@ bounds their memory.  Pieces met later are encoded each time they occur.
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 
 #: Longer pieces are not kept.
 MAX_PIECE_CHARS = 200
 
-#: A text without these is cut at each space.
-NOT_PLAIN = ["\0", *(c + " " for c in map(chr, range(0x3001)) if c.isspace())]
 MARK = "▁"  # what sentencepiece writes for a space
 
 _TABLES: dict[tuple[str, int], PieceTable] = {}
@@ -72,29 +69,6 @@ class SentencePieceTable(PieceTable):
         return self.processor.encode(piece) if piece else [self._mark]
 
 
-class ByteLevelTable(PieceTable):
-    """For byte-level BPE of the tokenizers library, whose split keeps a space with the word after it."""
-
-    max_pieces = 700_000  # its library is slow on single words
-
-    def __init__(self, model: bytes) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(model.decode())
-        if any(c.isspace() for t in self.tokenizer.get_added_tokens_decoder().values() for c in t.content):
-            raise ValueError("this tokenizer has special tokens that cross words")
-
-    def split(self, text: str) -> list[str]:
-        if any(map(text.__contains__, NOT_PLAIN)) or text[0] == " ":
-            return re.split(r"(?<=\S)(?= )", text)
-        return text.replace(" ", "\0 ").split("\0")
-
-    def encode(self, piece: str) -> list[int]:
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
-
-
 def worker_table(kind: type[PieceTable], model: bytes) -> PieceTable:
     """The table of this Python worker, kept between tasks."""
     key = (kind.__name__, hash(model))

@@ -5,6 +5,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from accountscope.llm import decontamination, exact_dedup, near_duplicates, ngrams, secret_scan, token_files, token_table
 from accountscope.llm.chat_format import format_turns, read_turns
@@ -129,16 +130,16 @@ def test_sentencepiece_ids_counts_and_round_trip(spark):
 
 @needs_tokenizers
 def test_token_files_round_trip(spark, tmp_path):
-    model, kind = tokenizer_file("byte_bpe_50k.json"), token_table.ByteLevelTable
-    library = kind(model).tokenizer
-    token_files.write_token_files(docs(spark, ODD_TEXTS), "doc_id", "text", kind, model, 50_257, 0, f"{tmp_path}/files")
+    model = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_str(model.decode())
+    token_files.write_token_files(docs(spark, ODD_TEXTS), "doc_id", "text", model, 0, f"{tmp_path}/files")
     start = 0
     for r in sorted(token_files.read_token_files(spark, f"{tmp_path}/files").collect()):
         ids = library.encode(ODD_TEXTS[r.id] or "", add_special_tokens=False).ids + [0]
         assert (r.start, bytes(r.tokens)) == (start, b"".join(i.to_bytes(4, "little") for i in ids))
         start += len(ids)
     assert token_files.read_token_files(spark, f"{tmp_path}/files", document=6).count() == 1
-    token_files.write_token_files(docs(spark, []), "doc_id", "text", kind, model, 50_257, 0, f"{tmp_path}/none")
+    token_files.write_token_files(docs(spark, []), "doc_id", "text", model, 0, f"{tmp_path}/none")
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
