@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Before a space that follows a letter, number, mark or symbol.  A token never goes on after such a place.
-WORD_END = r"(?<=[\p{L}\p{N}\p{P}\p{S}])(?= )"
+WORD_END = r"(?= )(?<=[\p{L}\p{N}\p{P}\p{S}])"
 #: Words that the tokenizer gets at once, and texts whose ids are joined at once.
 WORDS_AT_A_TIME = 5_000
 TEXTS_AT_A_TIME = 1_000
@@ -132,7 +132,7 @@ def encoder(model: bytes) -> Callable[[Column], Column]:
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([packed(*part) for part in worker_codec(model).encode(batch)] or [pa.array([], pa.binary())])
+            yield from (packed(*part) for part in worker_codec(model).encode(batch))
 
     return lambda text: encode(split_words(text))
 
@@ -156,7 +156,7 @@ def round_trip(model: bytes) -> Callable[[Column], Column]:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(model)
         for batch in batches:
-            parts = [pa.StructArray.from_arrays([packed(*part), codec.decode(*part)], ["ids", "decoded"]) for part in codec.encode(batch)]
-            yield pa.concat_arrays(parts or [pa.array([], pa.struct([("ids", pa.binary()), ("decoded", pa.string())]))])
+            for part in codec.encode(batch):
+                yield pa.StructArray.from_arrays([packed(*part), codec.decode(*part)], ["ids", "decoded"])
 
     return lambda text: both(split_words(text))

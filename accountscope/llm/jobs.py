@@ -24,7 +24,7 @@ from accountscope.llm.near_duplicates import near_duplicates
 from accountscope.llm.periodic_runs import run_finder
 from accountscope.llm.quality_classifier import QualityModel, fit_quality_model
 from accountscope.llm.secret_scan import BASE_RULES, find_secrets
-from accountscope.llm.sentencepiece_codec import decoder, encoder
+from accountscope.llm.sentencepiece_codec import round_trip
 from accountscope.llm.token_counts import token_counter
 from accountscope.llm.token_files import read_token_files, write_token_files
 from accountscope.llm.token_table import SentencePieceTable, read_model
@@ -63,13 +63,13 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the text they decode to, as digests."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = table(spark, data_dir, "documents").select("doc_id", encoder(model)(F.col("text")).alias("ids"))
-    return encoded.select(
+    both = round_trip(tokenizer_file("piece_bpe_32k.model"))
+    coded = table(spark, data_dir, "documents").select("doc_id", both(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decoder(model)(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -49,12 +49,10 @@ def round_trip(model: bytes) -> Callable[[Column], Column]:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = worker_table(SentencePieceTable, model)
         for batch in batches:
-            parts = []
             for start in range(0, len(batch), TEXTS_AT_A_TIME):
                 ids = _ids(table, batch.slice(start, TEXTS_AT_A_TIME))
                 decoded = pa.array([table.processor.decode(value.as_py()) for value in ids], pa.string())
-                parts.append(pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     return both
 
