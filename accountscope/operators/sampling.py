@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountscope.operators.pairs import k_nearest
+from accountscope.operators.blocks import k_nearest
 from accountscope.operators.ranking import prefix_sums
 
 
@@ -74,10 +74,13 @@ def _unit(seed: int, *cols) -> F.Column:
 
 
 def smote(
-    df: DataFrame, key: str, label: str, features: list[str], minority: int = 1, k: int = 5, seed: int = 42,
+    df: DataFrame, key: str, label: str, features: list[str], minority: int | None = 1, k: int = 5, seed: int = 42,
 ) -> DataFrame:
     """Adds synthetic minority rows until both classes have equal counts.
 
+    ``minority`` names the class to add to; None takes the smaller one.  Fewer than two
+    rows of that class raise an error, as there is nothing to interpolate between.
+
     Each synthetic row is x + u (y - x) for a real minority row x, one of its
     k nearest minority rows y (Euclidean, unscaled) and one u in [0, 1] for
     all features.  The deficit is spread evenly: every minority row makes
@@ -85,17 +88,19 @@ def smote(
     ``synthetic`` false plus the new rows (key NULL, ``synthetic`` true).
     """
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    if minority is None:
+        minority = min((0, 1), key=lambda c: counts.get(c, 0))
     m = counts.get(minority, 0)
+    if m < 2:
+        raise TooFewMinorityRows(f"SMOTE needs at least two minority rows, found {m}")
     majority = max((v for c, v in counts.items() if c != minority), default=0)
     real = df.select(key, F.col(label), *[F.col(c).cast("double").alias(c) for c in features]).withColumn(
         "synthetic", F.lit(False))
     deficit = majority - m
     if deficit <= 0:
         return real
-    if m < 2:
-        raise TooFewMinorityRows(f"SMOTE needs at least two minority rows, found {m}")
     minority_rows = real.where(F.col(label) == minority).drop("synthetic")
-    nn = k_nearest(minority_rows, key, features, k, m)
+    nn = k_nearest(minority_rows, key, features, k)
     neigh = nn.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id"))).alias("nb"))
     q, rem = divmod(deficit, m)
     ranked = rank_within(minority_rows, key, None, seed, "_r")

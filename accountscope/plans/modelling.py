@@ -84,7 +84,7 @@ def balanced_training_split(spark: SparkSession, data_dir: str, features: list[s
     labelled = split(table.df.select(KEY, LABEL, *feats), KEY, LABEL, 0.2, seed)
     test = labelled.where(F.col("split") == "test").drop("split").withColumn("synthetic", F.lit(False))
     train_real = labelled.where(F.col("split") == "train").drop("split")
-    train = smote_op(train_real, KEY, LABEL, feats, 1, 5, seed)
+    train = smote_op(train_real, KEY, LABEL, feats, None, 5, seed)
     root = run_path(spark, "training_split")
     train.hint("rebalance").write.parquet(f"{root}/train")
     test.hint("rebalance").write.parquet(f"{root}/test")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from accountscope.config import run_path
 from accountscope.functions.exprs import log_compress, safe_div
 from accountscope.operators import segmentation as sg
+from accountscope.operators.density import density_clusters
 from accountscope.plans.common import customers, data_version, log
 
 KEY = "Customer_ID"
@@ -278,3 +279,41 @@ def ward_crosscheck(spark: SparkSession, data_dir: str, small_groups: int = 200,
     labelled.unpersist()
     ward.unpersist()
     return spark.createDataFrame(rows, "method string, segments int, silhouette double, davies_bouldin double")
+
+
+#: Neighbourhood radii to compare, on the components of standardised features, and the points that make a place dense.
+DENSITY_RADII = [0.5, 0.75, 1.0, 1.25, 1.5, 2.0]
+DENSITY_RADIUS = 1.0
+DENSITY_POINTS = 10
+
+
+def dbscan(spark: SparkSession, data_dir: str, radius: float = DENSITY_RADIUS, min_points: int = DENSITY_POINTS) -> DataFrame:
+    """Density cluster of each customer on the reduced features: noise is -1; core customers have enough near others."""
+    reduced = reduced_customers(spark, data_dir)
+    found = density_clusters(reduced.rows, KEY, reduced.components, [radius], min_points)
+    return found.select(KEY, "cluster", "core")
+
+
+def dbscan_sweep(spark: SparkSession, data_dir: str, radii: list[float] = DENSITY_RADII, min_points: int = DENSITY_POINTS,
+                 sample_rows: int = 10_000) -> DataFrame:
+    """Clusters and noise of density clustering per radius, with the silhouette of the customers that are not noise.
+
+    The silhouette needs two clusters and is left out once half of the customers are noise.  Beyond
+    ``sample_rows`` customers it is estimated from so many.  ``best`` marks the radius where it is highest.
+    """
+    reduced = reduced_customers(spark, data_dir)
+    found = density_clusters(reduced.rows, KEY, reduced.components, radii, min_points).persist()
+    sizes = found.groupBy("radius").agg(
+        F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("clusters"),
+        F.count_if(F.col("cluster") < 0).alias("noise"), F.count(F.lit(1)).alias("customers")).orderBy("radius").collect()
+    rows = []
+    for r in sizes:
+        value = None
+        if r.clusters >= 2 and 2 * r.noise < r.customers:
+            grouped = found.where((F.col("radius") == r.radius) & (F.col("cluster") >= 0)).join(reduced.rows, KEY)
+            value, _, _ = sg.silhouette(grouped, KEY, "cluster", reduced.components, r.customers - r.noise, sample_rows)
+        rows.append((r.radius, r.clusters, r.noise / r.customers, value))
+    found.unpersist()
+    top = max((value for *_, value in rows if value is not None), default=None)
+    return spark.createDataFrame([(*row, row[-1] is not None and row[-1] == top) for row in rows],
+                                 "radius double, clusters int, noise_share double, silhouette double, best boolean")

@@ -15,7 +15,7 @@ from accountscope.operators.derived import revenue_ratio_exprs
 from accountscope.operators.encoding import sanitise_local, sanitise_names
 from accountscope.operators.fusion import add_percentile_scores
 from accountscope.operators.joins import GrainCheckError, grain_checked_join
-from accountscope.operators.pairs import k_nearest
+from accountscope.operators.blocks import k_nearest
 from accountscope.operators.ranking import average_rank_fraction, exact_quantiles
 from accountscope.operators.sampling import assign_folds, smote, split
 
@@ -131,7 +131,7 @@ def test_k_nearest_against_brute_force(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(size=(40, 2))
     df = spark.createDataFrame([(i, *map(float, pts[i])) for i in range(40)], "id long, x double, y double")
-    nn = k_nearest(df, "id", ["x", "y"], 5, 40).collect()
+    nn = k_nearest(df, "id", ["x", "y"], 5).collect()
     got = {}
     for r in nn:
         got.setdefault(r["id"], []).append((r["rank"], r["neighbour_id"]))
@@ -159,6 +159,18 @@ def test_smote_needs_two_minority_rows(spark):
         smote(df, "Customer_ID", "Churn", ["a"])
 
 
+def test_smote_fails_on_one_minority_row_even_if_balanced(spark):
+    df = spark.createDataFrame([(1, 1, 1.0), (2, 0, 2.0)], "Customer_ID long, Churn int, a double")
+    with pytest.raises(ValueError):
+        smote(df, "Customer_ID", "Churn", ["a"])
+
+
+def test_smote_can_add_to_the_smaller_class(spark):
+    df = spark.createDataFrame([(i, int(i > 2), float(i)) for i in range(12)], "Customer_ID long, Churn int, a double")
+    made = smote(df, "Customer_ID", "Churn", ["a"], minority=None).where("synthetic").collect()
+    assert [r["Churn"] for r in made] == [0] * 6 and all(0 <= r["a"] <= 2 for r in made)
+
+
 def test_split_and_folds_sizes(spark):
     rows = [(i, 1 if i % 9 == 0 else 0) for i in range(1, 201)]
     df = spark.createDataFrame(rows, "Customer_ID long, Churn int")
