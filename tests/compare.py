@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -40,6 +41,8 @@ def _norm(v, digits: int):
         return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is date:  # pandas has DuckDB's dates as timestamps
+        return datetime(v.year, v.month, v.day)
     return v
 
 
