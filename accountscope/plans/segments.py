@@ -7,9 +7,12 @@ k-means clusters inside ``train_segmentation_model``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, SQLTransformer, StandardScaler, VectorAssembler
@@ -21,6 +24,7 @@ from accountscope.config import run_path
 from accountscope.functions.exprs import log_compress, safe_div
 from accountscope.operators import segmentation as sg
 from accountscope.operators.density import density_clusters
+from accountscope.operators.mixture import Mixture, fit_mixture
 from accountscope.plans.common import customers, data_version, log
 
 KEY = "Customer_ID"
@@ -317,3 +321,65 @@ def dbscan_sweep(spark: SparkSession, data_dir: str, radii: list[float] = DENSIT
     top = max((value for *_, value in rows if value is not None), default=None)
     return spark.createDataFrame([(*row, row[-1] is not None and row[-1] == top) for row in rows],
                                  "radius double, clusters int, noise_share double, silhouette double, best boolean")
+
+
+MIXTURE_SIZES = range(2, 11)
+
+
+@dataclass(frozen=True)
+class SoftSegmentation:
+    """A fitted mixture with the scaling and rotation of its inputs."""
+
+    means: list[float]
+    scales: list[float]
+    vectors: list[list[float]]
+    weights: list[float]
+    centres: list[list[float]]
+    covariances: list[list[list[float]]]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """(Customer_ID, segment, confidence, memberships) of customers with the columns of ``segment_rows``."""
+        means, scales, vectors = map(np.array, (self.means, self.scales, self.vectors))
+        mixture = Mixture(*map(np.array, (self.weights, self.centres, self.covariances)))
+
+        def memberships(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                inputs = np.stack([column.to_numpy() for column in batch.columns[1:]], axis=1)
+                shares, _ = mixture.memberships((inputs - means) * scales @ vectors)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(shares.argmax(axis=1), pa.int32()), pa.array(shares.max(axis=1)), pa.array(list(shares), pa.list_(pa.float64()))],
+                    names=[KEY, "segment", "confidence", "memberships"])
+
+        return rows.select(KEY, *SEGMENT_FEATURES).mapInArrow(
+            memberships, f"{KEY} bigint, segment int, confidence double, memberships array<double>")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "model string").coalesce(1).write.text(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> SoftSegmentation:
+        return SoftSegmentation(**json.loads(spark.read.text(path).first()[0]))
+
+
+def fit_soft_segments(rows: DataFrame, seed: int = 42) -> SoftSegmentation:
+    """Scales the segmentation features, keeps the fewest components over 90% of variance and fits a mixture to them."""
+    scaled, fitted = sg.standardise(rows, SEGMENT_FEATURES, Z_NAMES)
+    values, vectors = sg.principal_components(scaled, Z_NAMES)
+    keep = sg.components_to_keep(sg.explained_ratios(values))
+    reduced = sg.project(scaled, Z_NAMES, vectors, keep).select(KEY, *[f"pc{i + 1}" for i in range(keep)]).persist()
+    mixture = fit_mixture(reduced, KEY, reduced.columns[1:], MIXTURE_SIZES, seed)
+    reduced.unpersist()
+    stats = [fitted[c] for c in SEGMENT_FEATURES]
+    return SoftSegmentation([m for m, _ in stats], [1 / s if s else 0.0 for _, s in stats], vectors[:, :keep].tolist(),
+                            mixture.weights.tolist(), mixture.centres.tolist(), mixture.covariances.tolist())
+
+
+def soft_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's probability of belonging to each segment of a fitted mixture, which is saved for scoring new customers."""
+    rows = segment_rows(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], f"{KEY} bigint, segment int, confidence double, memberships array<double>")
+    path = run_path(spark, "soft_segments")
+    fit_soft_segments(rows).save(spark, path)
+    log.info("soft segmentation saved to %s", path)
+    return SoftSegmentation.load(spark, path).score(rows)
