@@ -7,6 +7,8 @@ tables of any size evaluate without gathering rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,3 +173,31 @@ def pearson(x, y):
     c = F.corr(x, y)
     n = F.count_if(both) if both is not None else F.lit(2)
     return F.when(n >= 2, finite_or_null(c))
+
+
+def cheapest_threshold(df: DataFrame, missed_cost: float, label: str = "label", score: str = "score") -> float:
+    """The score from which flagging rows costs least: one per flagged row, ``missed_cost`` per row of class 1 below it.
+
+    Every distinct score is tried, and flagging nothing, by running sums over the sorted scores.
+    Of equally cheap thresholds the highest wins, which flags fewest.  Without rows it is infinite.
+    """
+    counts = df.groupBy(F.col(score).alias("threshold")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("positive"))
+    below = prefix_sums(counts, [], ["threshold"], ["n", "positive"])
+    total, positive = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("positive"), F.lit(0))).first()
+    cost = total - F.col("n_below") + missed_cost * F.col("positive_below")
+    best = below.agg(F.min(F.struct(cost.alias("cost"), (-F.col("threshold")).alias("order"))).alias("best"), F.max("threshold").alias("top")).first()
+    if best["best"] is None:
+        return math.inf
+    flag_none = missed_cost * positive
+    return math.nextafter(best["top"], math.inf) if flag_none <= best["best"]["cost"] else -best["best"]["order"]
+
+
+def threshold_outcome(df: DataFrame, threshold: float, missed_cost: float, label: str = "label", score: str = "score") -> DataFrame:
+    """One row: what flagging the rows that score at least ``threshold`` catches, misses and costs."""
+    flagged, churned = F.col(score) >= threshold, F.col(label) == 1
+    counts = df.agg(F.count(F.lit(1)).alias("customers"), F.count_if(churned).alias("churners"), F.count_if(flagged).alias("flagged"),
+                    F.count_if(churned & ~flagged).alias("missed_churners"))
+    caught = F.col("churners") - F.col("missed_churners")
+    return counts.select(
+        F.lit(threshold).alias("threshold"), "*", safe_div(caught, "flagged").alias("precision"), safe_div(caught, "churners").alias("recall"),
+        (F.col("flagged") + missed_cost * F.col("missed_churners")).alias("cost"))

@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import json
 import random
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import UnivariateFeatureSelector, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
 from pyspark.ml.regression import GBTRegressor
@@ -37,9 +39,6 @@ from accountscope.plans.modelling import balanced_training_split
 from accountscope.plans.segments import segmentation_run
 
 CHURN_PARAMS = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8}
-# The churn trees see the features that separate the classes best; each fit chooses anew.
-# Customers are few beside the features, and trees fit noise in the rest.
-CHURN_TOP_FEATURES = 8
 # The untuned yardstick: 100 trees of depth 3, learning rate 0.1.
 BASELINE_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 1.0}
 REVENUE_CANDIDATES = {
@@ -59,16 +58,12 @@ SEARCH_SPACE = {
 SEARCH_PARALLELISM = 8
 
 
-def _pipeline(features: list[str], estimator) -> Pipeline:
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"), estimator])
+def _assembler(features: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
 
 
-def _feature_choice(features: list[str]) -> list:
-    """Stages that put the features which separate the classes best into one vector."""
-    assembled = VectorAssembler(inputCols=features, outputCol="all_features", handleInvalid="keep")
-    chosen = UnivariateFeatureSelector(featuresCol="all_features", outputCol="features", labelCol=LABEL)
-    chosen.setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(CHURN_TOP_FEATURES)
-    return [assembled, chosen]
+def _pipeline(features: list[str], estimator) -> Pipeline:
+    return Pipeline(stages=[_assembler(features), estimator])
 
 
 def _churn_trees(params: dict, seed: int) -> GBTClassifier:
@@ -76,7 +71,7 @@ def _churn_trees(params: dict, seed: int) -> GBTClassifier:
 
 
 def fit_classifier(train: DataFrame, features: list[str], params: dict, seed: int = 42) -> PipelineModel:
-    return Pipeline(stages=[*_feature_choice(features), _churn_trees(params, seed)]).fit(train)
+    return _pipeline(features, _churn_trees(params, seed)).fit(train)
 
 
 def fit_regressor(train: DataFrame, features: list[str], params: dict, seed: int = 42) -> PipelineModel:
@@ -100,7 +95,7 @@ def holdout_metrics(scored: DataFrame) -> dict[str, float]:
 
 def balanced_folds(train_real: DataFrame, features: list[str], folds: int = 5,
                    seed: int = 42) -> list[tuple[DataFrame, DataFrame]]:
-    """(rows to fit, rows to validate) per fold: key, label and the vector of features chosen on the rows to fit.
+    """(rows to fit, rows to validate) per fold: key, label and the vector of features.
 
     Only rows to fit are balanced by SMOTE.  Both tables are written, so that any number of settings can be
     tried on them.  Boosting runs a job for each level of each tree, so they are written in few, full
@@ -113,26 +108,34 @@ def balanced_folds(train_real: DataFrame, features: list[str], folds: int = 5,
         return spark.read.parquet(f"{path}/{name}")
 
     folded = written(assign_folds(train_real, KEY, LABEL, folds, seed), "all")
-    out = []
-    for f in range(folds):
+
+    def prepared(f: int) -> tuple[DataFrame, DataFrame]:
         balanced = written(smote(folded.where(F.col("fold") != f).drop("fold"), KEY, LABEL, features, 1, 5, seed), f"balanced{f}")
-        choice = Pipeline(stages=_feature_choice(features)).fit(balanced)
-        fit_rows, valid = (choice.transform(rows).select(KEY, LABEL, "features") for rows in (balanced, folded.where(F.col("fold") == f)))
-        out.append((written(fit_rows, f"fit{f}"), written(valid, f"valid{f}")))
-    return out
+        fit_rows, valid = (_assembler(features).transform(rows).select(KEY, LABEL, "features") for rows in (balanced, folded.where(F.col("fold") == f)))
+        return written(fit_rows, f"fit{f}"), written(valid, f"valid{f}")
 
+    with ThreadPoolExecutor(folds) as pool:
+        return list(pool.map(prepared, range(folds)))
 
-def cross_validated_auc(prepared: list[tuple[DataFrame, DataFrame]], params: dict, seed: int = 42,
-                        parallelism: int = 3) -> list[tuple[int, float, int]]:
-    """(fold, AUC, validation rows) over folds from ``balanced_folds``."""
 
-    def one(f: int) -> tuple[int, float, int]:
-        fit_rows, valid = prepared[f]
-        scored = churn_scores(_churn_trees(params, seed).fit(fit_rows), valid)
-        return f, ev.roc_auc_value(scored), valid.count()
+def out_of_fold_scores(prepared: list[tuple[DataFrame, DataFrame]], params: dict, seed: int = 42, parallelism: int = 5) -> list[DataFrame]:
+    """Scores of each fold's validation rows by a model that never saw them, for folds from ``balanced_folds``."""
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return sorted(pool.map(one, range(len(prepared))))
+    def one(fold: tuple[DataFrame, DataFrame]) -> DataFrame:
+        return churn_scores(_churn_trees(params, seed).fit(fold[0]), fold[1])
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        return list(pool.map(one, prepared))
+
+
+def fold_aucs(scored: list[DataFrame]) -> list[tuple[int, float, int]]:
+    """(fold, AUC, validation rows) for scores from ``out_of_fold_scores``."""
+    return [(f, ev.roc_auc_value(rows), rows.count()) for f, rows in enumerate(scored)]
+
+
+def cross_validated_auc(prepared: list[tuple[DataFrame, DataFrame]], params: dict, seed: int = 42,
+                        parallelism: int = 5) -> list[tuple[int, float, int]]:
+    return fold_aucs(out_of_fold_scores(prepared, params, seed, parallelism))
 
 
 @dataclass(frozen=True)
@@ -183,6 +186,8 @@ def churn_model(spark: SparkSession, data_dir: str, withhold: bool = True) -> Sa
 class ChurnScores:
     metrics: dict
     folds: list
+    out_of_fold: DataFrame
+    holdout: DataFrame
 
 
 def _churn_run(spark: SparkSession, data_dir: str, withhold: bool = True) -> ChurnScores:
@@ -190,14 +195,23 @@ def _churn_run(spark: SparkSession, data_dir: str, withhold: bool = True) -> Chu
 
     def make() -> ChurnScores:
         model = churn_model(spark, data_dir, withhold)
-        metrics = holdout_metrics(churn_scores(model.reload(), model.test))
+        path = run_path(spark, "churn_scores")
+
+        def written(rows: DataFrame, name: str) -> DataFrame:
+            rows.hint("rebalance").write.parquet(f"{path}/{name}")
+            return spark.read.parquet(f"{path}/{name}")
+
+        holdout = written(churn_scores(model.reload(), model.test), "holdout")
+        metrics = holdout_metrics(holdout)
         real = model.train.where(~F.col("synthetic")).drop("synthetic")
-        folds = cross_validated_auc(balanced_folds(real, model.features), CHURN_PARAMS)
+        scored = out_of_fold_scores(balanced_folds(real, model.features), CHURN_PARAMS)
+        out_of_fold = written(reduce(DataFrame.unionByName, [rows.withColumn("fold", F.lit(f)) for f, rows in enumerate(scored)]), "out_of_fold")
+        folds = fold_aucs([out_of_fold.where(F.col("fold") == f) for f in range(len(scored))])
         aucs = [a for _, a, _ in folds if a is not None]
         metrics["cv_roc_auc_mean"] = float(np.mean(aucs)) if aucs else None
         metrics["cv_roc_auc_std"] = float(np.std(aucs)) if aucs else None
         log.info("churn model: %s", metrics)
-        return ChurnScores(metrics, folds)
+        return ChurnScores(metrics, folds, out_of_fold, holdout)
 
     return _once((data_version(spark, data_dir), "churn scores", withhold), make)
 
@@ -228,7 +242,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out AUC of an untuned boosted-tree classifier on the same split and features."""
+    """Hold-out AUC of an untuned boosted-tree classifier on the same split and all features."""
     table = modelling_table(spark, data_dir)
     feats = churn_features(table.df.columns)
     train, test, _ = balanced_training_split(spark, data_dir, feats)
@@ -237,6 +251,23 @@ def classifier_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metric_frame(spark, {"baseline_holdout_roc_auc": auc}, ["baseline_holdout_roc_auc"])
 
 
+def tune_churn_threshold(spark: SparkSession, data_dir: str, missed_cost: float = 10.0) -> DataFrame:
+    """Outcome of flagging customers from the default churn probability and from the cheapest one, on train and test.
+
+    A flagged customer costs one outreach and a churner who is not flagged ``missed_cost`` of them.
+    The threshold is chosen on out-of-fold scores of the training customers alone and saved with the model.
+    """
+    scores = _churn_run(spark, data_dir)
+    thresholds = {"default": 0.5, "tuned": ev.cheapest_threshold(scores.out_of_fold, missed_cost)}
+    path = f"{churn_model(spark, data_dir).path}/threshold/{uuid.uuid4().hex}"
+    spark.createDataFrame([(thresholds["tuned"], missed_cost)], "threshold double, missed_cost double").write.json(path)
+    log.info("churn threshold written to %s", path)
+    found = [ev.threshold_outcome(rows, threshold, missed_cost).select(F.lit(policy).alias("policy"), F.lit(split_name).alias("split"), "*")
+             for policy, threshold in thresholds.items()
+             for split_name, rows in (("train", scores.out_of_fold), ("test", scores.holdout))]
+    return reduce(DataFrame.unionByName, found)
+
+
 def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn metrics without and with the four activity counts, same split and setting."""
     rows = []

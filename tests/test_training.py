@@ -1,11 +1,15 @@
 """Model fits on small built rows, and the table of their metrics."""
 
 import json
+import math
 import random
 from types import SimpleNamespace
 
-from accountscope.operators.evaluation import roc_auc_value
-from accountscope.plans import profile_jobs, training
+import pytest
+
+from accountscope.operators.evaluation import cheapest_threshold, roc_auc_value, threshold_outcome
+from accountscope.plans import modelling, profile_jobs, training
+from accountscope.plans.features import LEAKING_ACTIVITY_COUNTS
 
 
 def test_prepared_folds_score_like_whole_pipelines(spark):
@@ -48,3 +52,50 @@ def test_search_draws_from_the_given_space(spark, monkeypatch):
     found = training.random_search(spark, "", settings=12, space={"maxIter": [200, 800], "maxDepth": [3]}).collect()
     assert {json.loads(r.params)["maxIter"] for r in found} == {200, 800} and len(found) == 24
     assert {r.best for r in found if json.loads(r.params)["maxIter"] == 800} == {True}
+
+
+@pytest.fixture
+def small_churn_tables(spark, monkeypatch):
+    """Invented customers in place of the modelling table; the activity counts give churn away."""
+    rng = random.Random(6)
+    rows = [(i, int(i % 4 == 0), 1.0, *[rng.random() - (i % 4 == 0) for _ in LEAKING_ACTIVITY_COUNTS], rng.random()) for i in range(100)]
+    table = spark.createDataFrame(rows, f"{training.KEY} long, {training.LABEL} int, {training.TARGET} double, "
+                                  + ", ".join(f"{c} double" for c in [*LEAKING_ACTIVITY_COUNTS, "other"]))
+    for module in (training, modelling):
+        monkeypatch.setattr(module, "modelling_table", lambda *_: SimpleNamespace(df=table))
+    monkeypatch.setattr(training, "data_version", lambda *_: ("small", id(table)))
+    monkeypatch.setattr(training, "CHURN_PARAMS", {"maxIter": 2, "maxDepth": 2})
+    monkeypatch.setattr(training, "BASELINE_PARAMS", {"maxIter": 2, "maxDepth": 2})
+    return table
+
+
+def test_ablation_measures_the_withheld_counts(spark, small_churn_tables):
+    found = {(r.variant, r.metric): r.value for r in training.leakage_ablation(spark, "").collect()}
+    assert found["included", "cv_roc_auc_mean"] > 0.9 > found["withheld", "cv_roc_auc_mean"]
+    inputs = {withhold: training.churn_model(spark, "", withhold).fitted.stages[0].getInputCols() for withhold in (True, False)}
+    assert inputs == {True: ["other"], False: [*LEAKING_ACTIVITY_COUNTS, "other"]}
+    assert training.classifier_baseline(spark, "").count() == 1
+
+
+def test_threshold_costs_least_on_train_and_ignores_test(spark, small_churn_tables):
+    found = {(r.policy, r.split): r for r in training.tune_churn_threshold(spark, "").collect()}
+    assert len(found) == 4 and found["tuned", "train"].cost <= found["default", "train"].cost
+    assert found["tuned", "test"].threshold == found["tuned", "train"].threshold != 0.5 == found["default", "test"].threshold
+    for split, customers in (("train", 80), ("test", 20)):
+        assert {(found[p, split].customers, found[p, split].churners) for p in ("default", "tuned")} == {(customers, customers // 4)}
+
+
+def test_cheapest_threshold_equals_a_full_search(spark):
+    rng = random.Random(2)
+    for cost in (0.0, 0.5, 10.0):
+        rows = [(int(rng.random() < 0.2), round(rng.random(), 1)) for _ in range(60)]
+        table = spark.createDataFrame(rows, "label int, score double")
+
+        def total(threshold):
+            return sum(s >= threshold for _, s in rows) + cost * sum(y == 1 and s < threshold for y, s in rows)
+
+        found = cheapest_threshold(table, cost)
+        assert total(found) == min(total(t) for t in [*(s for _, s in rows), 2.0])
+        outcome = threshold_outcome(table, found, cost).first()
+        assert outcome.cost == total(found) and (outcome.precision is None) == (outcome.flagged == 0)
+    assert cheapest_threshold(table.where("false"), 10.0) == math.inf
