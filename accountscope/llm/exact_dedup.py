@@ -64,7 +64,6 @@ def without_exact_duplicates(documents: DataFrame, id_col: str, text_col: str, k
     replaced = dropped.where("not (id <=> keep_id)").select(key)
     repeated = dropped.where("id <=> keep_id").select(key).distinct()
     kept = not_in(documents, row_key, replaced, key)
-    suspects = maybe_in(kept, row_key, repeated, key).withColumn("_text_sha256", row_key[1])
-    return not_in_buckets(kept, row_key, repeated, key).unionByName(
-        suspects.dropDuplicates([id_col, "_text_sha256"]).drop("_text_sha256")
-    )
+    mark = max(documents.columns, key=len) + "_sha256"  # longer than every name, so it is none of them
+    suspects = maybe_in(kept, row_key, repeated, key).withColumn(mark, row_key[1])
+    return not_in_buckets(kept, row_key, repeated, key).unionByName(suspects.dropDuplicates([id_col, mark]).drop(mark))

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from accountscope.llm import decontamination, exact_dedup, near_duplicates, ngrams, secret_scan, token_files, token_table
 from accountscope.llm.chat_format import format_turns, read_turns
-from accountscope.llm.components import connected_components
+from accountscope.operators.components import connected_components
 from accountscope.llm.jobs import URL_RULES, describe_formatted_chats, tokenizer_file
 from accountscope.llm.quality_classifier import fit_quality_model
 from accountscope.llm.sentencepiece_codec import decoder, encoder
@@ -78,8 +78,9 @@ def test_exact_duplicates_survive_hash_collisions(spark):
         assert sorted((r.id or 0, r.keep_id, r.group_size, r.kept) for r in found) == [
             (0, 2, 2, False), (1, 3, 3, False), (2, 2, 2, True), (3, 3, 3, False), (3, 3, 3, True), (4, 5, 2, False), (5, 5, 2, True)
         ]
-    left = exact_dedup.without_exact_duplicates(table, "doc_id", "text").collect()
-    assert sorted(r.doc_id for r in left) == [1, 2, 4]
+    named = table.withColumnRenamed("hash", "_text_sha256")
+    left = exact_dedup.without_exact_duplicates(named, "doc_id", "text")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 2, 4] and left.columns == named.columns
     assert exact_dedup.exact_duplicates(docs(spark, []), "doc_id", "text").count() == 0
 
 
