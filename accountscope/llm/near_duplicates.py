@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from accountscope.config import run_path
-from accountscope.operators.components import connected_components
 from accountscope.llm.exact_dedup import md5_bytes
 from accountscope.llm.keys import maybe_in, not_in
 from accountscope.llm.ngrams import mixed, ngram_set
+from accountscope.operators.components import connected_components
 
 MAX_HASHES = 100
+TEXTS_AT_A_TIME = 1_000
 #: N-grams in a block, about; two blocks are compared in one task.
 BLOCK_NGRAMS = 400_000
 #: Steps from bucket to bucket over which texts are drawn into one block.
@@ -102,6 +103,12 @@ def without_near_duplicates(documents: DataFrame, id_col: str, text_col: str, **
     return not_in(documents, key, dropped, ["id", "text_md5"])
 
 
+def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in parts of ``TEXTS_AT_A_TIME``, so that results do not pile up in a worker."""
+    for batch in batches:
+        yield from (batch.slice(i, TEXTS_AT_A_TIME) for i in range(0, len(batch), TEXTS_AT_A_TIME))
+
+
 def signer(n: int, bands: int, rows: int) -> Callable:
     """Text -> (set_hash, n_grams, bands); all null for texts without words."""
     random = np.random.default_rng(20)
@@ -110,7 +117,7 @@ def signer(n: int, bands: int, rows: int) -> Callable:
 
     @F.arrow_udf("set_hash binary, n_grams int, bands array<long>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in in_parts(batches):
             hashes, sizes, banded = [], [], []
             for value in batch:
                 grams = ngram_set(value.as_py(), n)
@@ -175,7 +182,7 @@ def _links(texts: DataFrame, candidates: DataFrame, n: int, similarity: float) -
 
     @F.arrow_udf("array<long>")
     def grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array([ngram_set(value.as_py(), n).view(np.int64) for value in batch], pa.list_(pa.int64()))
 
     firsts = candidates.select("set_hash", "size", "bands", "block", "first.*")

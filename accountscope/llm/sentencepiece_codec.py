@@ -53,6 +53,7 @@ def round_trip(model: bytes) -> Callable[[Column], Column]:
                 ids = _ids(table, batch.slice(start, TEXTS_AT_A_TIME))
                 decoded = pa.array([table.processor.decode(value.as_py()) for value in ids], pa.string())
                 yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+        table.clear()  # the worker may go on to other work, which needs the memory
 
     return both
 
