@@ -114,8 +114,7 @@ def balanced_folds(train_real: DataFrame, features: list[str], folds: int = 5,
         fit_rows, valid = (_assembler(features).transform(rows).select(KEY, LABEL, "features") for rows in (balanced, folded.where(F.col("fold") == f)))
         return written(fit_rows, f"fit{f}"), written(valid, f"valid{f}")
 
-    with ThreadPoolExecutor(folds) as pool:
-        return list(pool.map(prepared, range(folds)))
+    return [prepared(f) for f in range(folds)]
 
 
 def out_of_fold_scores(prepared: list[tuple[DataFrame, DataFrame]], params: dict, seed: int = 42, parallelism: int = 5) -> list[DataFrame]:
