@@ -201,3 +201,10 @@ def threshold_outcome(df: DataFrame, threshold: float, missed_cost: float, label
     return counts.select(
         F.lit(threshold).alias("threshold"), "*", safe_div(caught, "flagged").alias("precision"), safe_div(caught, "churners").alias("recall"),
         (F.col("flagged") + missed_cost * F.col("missed_churners")).alias("cost"))
+
+
+def reliability(df: DataFrame, by: list[str], probability: str, label: str = "label") -> DataFrame:
+    """Rows, rows of class 1 and mean probability in each tenth of the range of probabilities, which includes 1 in the last."""
+    tenth = F.least(F.floor(10 * F.col(probability)), F.lit(9)).cast("int")
+    return df.groupBy(*by, tenth.alias("probability_bin")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col(label) == 1).alias("churners"), F.avg(probability).alias("mean_probability"))

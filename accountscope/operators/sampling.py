@@ -103,17 +103,18 @@ def smote(
     nn = k_nearest(minority_rows, key, features, k)
     neigh = nn.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id"))).alias("nb"))
     q, rem = divmod(deficit, m)
-    ranked = rank_within(minority_rows, key, None, seed, "_r")
+    ranked = rank_within(minority_rows.select(key), key, None, seed, "_r")
     per_row = ranked.withColumn("_make", F.lit(q) + F.when(F.col("_r") < rem, 1).otherwise(0)).where(F.col("_make") > 0)
     jobs = per_row.join(neigh, key).select(
         F.col(key).alias("_x"), F.explode(F.sequence(F.lit(1), F.col("_make"))).alias("_j"), "nb")
     pick = F.floor(_unit(seed + 1, F.col("_x"), F.col("_j")) * F.size("nb")).cast("int")
     jobs = jobs.select("_x", "_j", F.element_at("nb", pick + 1)["neighbour_id"].alias("_y"),
                        _unit(seed + 2, F.col("_x"), F.col("_j")).alias("_u"))
-    fx = minority_rows.select(F.col(key).alias("_x"), *[F.col(c).alias(f"x_{c}") for c in features])
-    fy = minority_rows.select(F.col(key).alias("_y"), *[F.col(c).alias(f"y_{c}") for c in features])
-    made = jobs.join(fx, "_x").join(fy, "_y").select(
+    # One array per row instead of many columns keeps the joins and their generated code small.
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    starts, ends = (minority_rows.select(F.col(key).alias(name), values.alias(f"{name}_values")) for name in ("_x", "_y"))
+    between = F.zip_with("_x_values", "_y_values", lambda x, y: x + F.col("_u") * (y - x))
+    made = jobs.join(starts, "_x").join(ends, "_y").select(between.alias("_values")).select(
         F.lit(None).cast(dict(df.dtypes)[key]).alias(key), F.lit(minority).cast(dict(df.dtypes)[label]).alias(label),
-        *[(F.col(f"x_{c}") + F.col("_u") * (F.col(f"y_{c}") - F.col(f"x_{c}"))).alias(c) for c in features],
-        F.lit(True).alias("synthetic"))
+        *[F.col("_values")[i].alias(c) for i, c in enumerate(features)], F.lit(True).alias("synthetic"))
     return real.unionByName(made)

@@ -24,7 +24,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,6 +267,25 @@ def tune_churn_threshold(spark: SparkSession, data_dir: str, missed_cost: float
     return reduce(DataFrame.unionByName, found)
 
 
+def calibrate_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How churn probabilities agree with actual churn, before and after their correction, on train and test.
+
+    The model learns from balanced classes, so its probabilities are too high for real customers.  The
+    correction is the best never-decreasing function of them, fitted on out-of-fold scores of the
+    training customers alone, and is saved with the model.
+    """
+    scores = _churn_run(spark, data_dir)
+    path = f"{churn_model(spark, data_dir).path}/calibration/{uuid.uuid4().hex}"
+    IsotonicRegression(featuresCol="score", labelCol="label").fit(scores.out_of_fold).save(path)
+    log.info("churn calibration written to %s", path)
+    both = reduce(DataFrame.unionByName, [rows.select("label", "score", F.lit(name).alias("split"))
+                                          for name, rows in (("train", scores.out_of_fold), ("test", scores.holdout))])
+    corrected = IsotonicRegressionModel.load(path).setPredictionCol("calibrated").transform(both)
+    versions = F.array(*[F.struct(F.lit(name).alias("version"), F.col(c).alias("probability"))
+                         for name, c in (("raw", "score"), ("calibrated", "calibrated"))])
+    return ev.reliability(corrected.select("label", "split", F.inline(versions)), ["version", "split"], "probability")
+
+
 def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn metrics without and with the four activity counts, same split and setting."""
     rows = []

@@ -85,6 +85,17 @@ def test_threshold_costs_least_on_train_and_ignores_test(spark, small_churn_tabl
         assert {(found[p, split].customers, found[p, split].churners) for p in ("default", "tuned")} == {(customers, customers // 4)}
 
 
+def test_calibrated_probabilities_equal_churn_rates(spark, small_churn_tables):
+    found = {(r.version, r.split, r.probability_bin): r for r in training.calibrate_churn_model(spark, "").collect()}
+    for version in ("raw", "calibrated"):
+        for split, customers in (("train", 80), ("test", 20)):
+            bins = [r for r in found.values() if (r.version, r.split) == (version, split)]
+            assert (sum(r.customers for r in bins), sum(r.churners for r in bins)) == (customers, customers // 4)
+            assert all(r.probability_bin == min(int(10 * r.mean_probability + 1e-9), 9) for r in bins)
+    assert all(math.isclose(r.mean_probability, r.churners / r.customers, abs_tol=1e-9)
+               for (version, split, _), r in found.items() if (version, split) == ("calibrated", "train"))
+
+
 def test_cheapest_threshold_equals_a_full_search(spark):
     rng = random.Random(2)
     for cost in (0.0, 0.5, 10.0):
