@@ -4,7 +4,7 @@ Columns with 3 to 12 distinct values (NULL counted as one) become one 0/1
 column per level except the lowest in binary string order; the others get
 zero-based codes in sorted order.  Values are never trimmed or case-folded,
 so ' Gold', 'gold' and 'Gold' are three levels.  The fitted vocabularies are
-kept on the encoder so scoring applies exactly the training encoding.
+kept on the encoder, long ones in a written table, so scoring applies exactly the training encoding.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountscope.config import run_path
 from accountscope.operators.ranking import prefix_sums
 
 ONE_HOT_MIN, ONE_HOT_MAX = 3, 12
+#: Columns with more distinct values keep their codes in a table and get them by a join.
+LISTED_LEVELS = 1000
 
 
 def encoding_plan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,25 +104,35 @@ def sanitise_local(raw_names: Sequence[str]) -> dict[str, str]:
 
 @dataclass
 class CategoricalEncoder:
-    """Fitted one-hot / label encoding of categorical columns (after mode fill)."""
+    """Fitted one-hot / label encoding of categorical columns (after mode fill).
+
+    Values that were not there when it was fitted get no code and no indicator.
+    """
 
     columns: list[str]
+    listed_levels: int = LISTED_LEVELS
     methods: dict[str, str] = field(default_factory=dict)
     one_hot: dict[str, list[str]] = field(default_factory=dict)
     codes: dict[str, dict[str, int]] = field(default_factory=dict)
+    #: Folder of the table (column_name, value, code) for each column with many values.
+    tables: dict[str, str] = field(default_factory=dict)
     names: dict[str, str] = field(default_factory=dict)
 
     def fit(self, df: DataFrame) -> "CategoricalEncoder":
-        plan = {r["column_name"]: r["method"] for r in encoding_plan(df, self.columns).collect()}
-        self.methods = plan
-        oh = [c for c in self.columns if plan[c] == "one_hot"]
-        lab = [c for c in self.columns if plan[c] == "label"]
+        plan = encoding_plan(df, self.columns).collect()
+        self.methods = {r["column_name"]: r["method"] for r in plan}
+        oh = [c for c in self.columns if self.methods[c] == "one_hot"]
+        many = [r["column_name"] for r in plan if r["method"] == "label" and r["distinct_values"] > self.listed_levels]
+        few = [c for c in self.columns if self.methods[c] == "label" and c not in many]
         if oh:
             for r in one_hot_levels(df, oh).where(~F.col("dropped")).orderBy("column_name", "level").collect():
                 self.one_hot.setdefault(r["column_name"], []).append(r["level"])
-        if lab:
-            for r in label_codes(df, lab).collect():
+        if few:
+            for r in label_codes(df, few).collect():
                 self.codes.setdefault(r["column_name"], {})[r["value"]] = r["code"]
+        for c in many:
+            self.tables[c] = run_path(df.sparkSession, "label_codes")
+            label_codes(df, [c]).write.parquet(self.tables[c])
         raw = [f"{c}_{lvl}" for c, lvls in self.one_hot.items() for lvl in lvls]
         self.names = sanitise_local(raw)
         return self
@@ -134,15 +147,20 @@ class CategoricalEncoder:
         return out
 
     def transform(self, df: DataFrame) -> DataFrame:
-        exprs = []
-        for c in df.columns:
+        exprs, joined = [], df
+        for i, c in enumerate(df.columns):
             if c not in self.columns:
                 exprs.append(F.col(c))
                 continue
-            if self.methods.get(c) == "label":
+            if c in self.tables:
+                value, code = f"_value_{i}", f"_code_{i}"
+                codes = df.sparkSession.read.parquet(self.tables[c]).select(F.col("value").alias(value), F.col("code").alias(code))
+                joined = joined.join(codes, F.col(c).cast("string") == F.col(value), "left")
+                exprs.append(F.col(code).alias(c))
+            elif self.methods.get(c) == "label":
                 mapping = self.codes.get(c, {})
                 m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))]) if mapping else None
                 exprs.append((F.element_at(m, F.col(c)) if m is not None else F.lit(None)).cast("int").alias(c))
             for lvl in self.one_hot.get(c, []):
                 exprs.append((F.col(c) == F.lit(lvl)).cast("int").alias(self.names[f"{c}_{lvl}"]))
-        return df.select(*exprs)
+        return joined.select(*exprs)
