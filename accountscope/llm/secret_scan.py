@@ -75,17 +75,26 @@ def _fixed_strings(parsed: re._parser.SubPattern) -> set[str]:
     return set(ways)
 
 
-def candidate_texts(texts: DataFrame, rules: list[SecretRule]) -> DataFrame:
-    """(text_md5): texts that have all trigrams of some alternative of some rule."""
-    queries = sorted({tuple(sorted(q)) for rule in rules for q in trigram_query(rule.pattern)})
-    grams = sorted({gram for query in queries for gram in query})
+def rule_bit(number: int) -> int:
+    """The bit that stands for a rule; rules 62 apart share one, which only costs a needless look at some texts."""
+    return 1 << number % 62
+
+
+def candidate_buckets(texts: DataFrame, rules: dict[int, SecretRule]) -> DataFrame:
+    """(bucket, rules): for each key bucket the bits of the rules of which a text in it has all trigrams of an alternative."""
+    asking: dict[tuple[str, ...], int] = {}
+    for number, rule in rules.items():
+        for grams in trigram_query(rule.pattern):
+            query = tuple(sorted(grams))
+            asking[query] = asking.get(query, 0) | rule_bit(number)
+    grams = sorted({gram for query in asking for gram in query})
     lower = texts.select(md5_bytes(F.col("text")).alias("text_md5"), F.lower("text").alias("lower"))
     present = F.array_compact(F.array(*[F.when(F.col("lower").contains(gram), F.lit(i)) for i, gram in enumerate(grams)]))
     postings = lower.select("text_md5", F.explode(present).alias("gram")).distinct()
-    needed = [(n, grams.index(gram), len(query)) for n, query in enumerate(queries) for gram in query]
-    query = texts.sparkSession.createDataFrame(needed, "query int, gram int, size int")
-    met = postings.join(F.broadcast(query), "gram").groupBy("text_md5", "query", "size").count()
-    return met.where("count = size").select("text_md5").distinct()
+    needed = [(n, grams.index(gram), len(query), bits) for n, (query, bits) in enumerate(sorted(asking.items())) for gram in query]
+    query = texts.sparkSession.createDataFrame(needed, "query int, gram int, size int, rules long")
+    met = postings.join(F.broadcast(query), "gram").groupBy("text_md5", "query", "size", "rules").count()
+    return met.where("count = size").groupBy(key_bucket(F.col("text_md5")).alias("bucket")).agg(F.bit_or("rules").alias("rules"))
 
 
 def find_secrets(documents: DataFrame, id_col: str, text_col: str, rules: tuple[SecretRule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -95,13 +104,14 @@ def find_secrets(documents: DataFrame, id_col: str, text_col: str, rules: tuple[
     order of the rules.  Null and empty texts have none.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    indexed = [rule for rule in rules if trigram_query(rule.pattern)]
-    found = [matches(F.col("text"), rules.index(rule), rule) for rule in rules if rule not in indexed]
+    indexed = {number: rule for number, rule in enumerate(rules) if trigram_query(rule.pattern)}
+    found = [matches(F.col("text"), number, rule) for number, rule in enumerate(rules) if number not in indexed]
     if indexed:
-        buckets = candidate_texts(texts, indexed).select(key_bucket(F.col("text_md5")).alias("_bucket")).distinct()
+        buckets = candidate_buckets(texts, indexed).select(F.col("bucket").alias("_bucket"), F.col("rules").alias("_rules"))
         texts = texts.join(F.broadcast(buckets), key_bucket(md5_bytes(F.col("text"))) == F.col("_bucket"), "left")
-        verified = F.concat(*[matches(F.col("text"), rules.index(rule), rule) for rule in indexed])
-        found.append(F.when(F.col("_bucket").isNotNull(), verified).otherwise(F.array().cast(SPANS)))
+        for number, rule in indexed.items():
+            asked = F.col("_rules").bitwiseAND(F.lit(rule_bit(number)).cast("long")) != 0
+            found.append(F.when(asked, matches(F.col("text"), number, rule)).otherwise(F.array().cast(SPANS)))
     return texts.select("id", F.array_sort(F.concat(*found)).alias("spans"))
 
 

@@ -209,3 +209,11 @@ def test_trigram_queries():
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [frozenset({"aki", "kia"})]
     assert secret_scan.trigram_query("(abcd|xyz)?q+") == [] == secret_scan.trigram_query("[0-9a-f]{24,}")
     assert len(secret_scan.trigram_query(secret_scan.BASE_RULES[0].pattern)) == 6
+
+
+def test_texts_are_candidates_for_their_own_rules_only(spark):
+    rules = dict(enumerate(secret_scan.BASE_RULES[:2]))
+    # Made-up credentials.
+    for text, bits in (("AKIA" + "Q" * 16, {2}), ("password = hunter22", {1}), ("token: AKIA1", {3}), ("nothing", set())):
+        texts = spark.createDataFrame([(text,)], "text string")
+        assert {r.rules for r in secret_scan.candidate_buckets(texts, rules).collect()} == bits
