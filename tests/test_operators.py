@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,27 @@ def test_silhouette_against_brute_force(spark):
     assert math.isclose(value, float(np.mean(s)), rel_tol=1e-9)
 
 
+def test_silhouette_of_many_rows(spark):
+    rng = np.random.default_rng(5)
+    seg = rng.integers(0, 2, 30_000)
+    x = rng.normal(size=len(seg)) + seg
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(x)), "seg": np.where(seg == 1, "Startup (<50)", "Enterprise (1000+)"), "x": x}))
+    value, _, _ = sg.silhouette(df, "id", "seg", ["x"], len(x))
+
+    def mean_distance(own: np.ndarray, other: np.ndarray, left_out: int) -> np.ndarray:
+        """From sums over the sorted values below and above each value."""
+        ordered = np.sort(other)
+        below, sums = np.searchsorted(ordered, own), np.concatenate([[0.0], np.cumsum(ordered)])
+        total = own * below - sums[below] + sums[-1] - sums[below] - own * (len(other) - below)
+        return total / (len(other) - left_out)
+
+    expected = []
+    for own, other in ((x[seg == 0], x[seg == 1]), (x[seg == 1], x[seg == 0])):
+        a, b = mean_distance(own, own, 1), mean_distance(own, other, 0)
+        expected += ((b - a) / np.maximum(a, b)).tolist()
+    assert math.isclose(value, np.mean(expected), rel_tol=1e-6)
+
+
 def test_k_nearest_against_brute_force(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(size=(40, 2))
