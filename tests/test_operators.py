@@ -147,6 +147,8 @@ def test_silhouette_of_many_rows(spark):
         a, b = mean_distance(own, own, 1), mean_distance(own, other, 0)
         expected += ((b - a) / np.maximum(a, b)).tolist()
     assert math.isclose(value, np.mean(expected), rel_tol=1e-6)
+    estimate, scored, _ = sg.silhouette(df, "id", "seg", ["x"], len(x), 10_000)
+    assert scored == 10_000 and math.isclose(estimate, value, abs_tol=0.02)
 
 
 def test_k_nearest_against_brute_force(spark):
