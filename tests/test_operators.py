@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from accountscope.functions.text import currency_amounts, grounded_figures
@@ -253,3 +254,20 @@ def test_briefings_move_on_to_the_next_model(spark):
     assert {(r["Customer_ID"], r["Model_Name"], r["Body"]) for r in made} == {(i, "second", f"Account {i}") for i in range(3)}
     with pytest.raises(Exception, match="no text model is left"):
         generate(rows, {"first": spent}).collect()
+
+
+def test_kmeans_fits_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    clouds = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0], [10.0, 10.0]])
+    points = np.repeat(clouds, 50, axis=0) + rng.normal(scale=0.1, size=(200, 2))
+    df = spark.createDataFrame([(Vectors.dense(p),) for p in points], ["x"]).persist()
+    passes, plain = [], sg._assigned_sums
+    monkeypatch.setattr(sg, "_assigned_sums", lambda rows, centres: passes.append(len(centres)) or plain(rows, centres))
+    models = sg.kmeans_best_of(df, "x", [2, 4], 6)
+    assert passes[0] == 12 and len(passes) <= 51
+    assert len(models[2].clusterCenters()) == 2
+    means = sorted(tuple(points[i:i + 50].mean(axis=0)) for i in range(0, 200, 50))
+    assert np.allclose(sorted(map(tuple, models[4].clusterCenters())), means)
+    assert models[4].transform(df).groupBy("segment").count().where("count = 50").count() == 4
+    same = spark.createDataFrame([(Vectors.dense([1.0, 2.0]),)] * 3, ["x"])
+    assert np.array_equal(sg.kmeans_best_of(same, "x", [3], 2)[3].clusterCenters(), [[1.0, 2.0]])
