@@ -46,3 +46,17 @@ def test_density_clusters_equal_plain_dbscan(spark, monkeypatch, block_points):
     found = {(r.radius, r.customer): (r.cluster, r.core) for r in density.density_clusters(table, "customer", ["x", "group", "id"], radii, 4).collect()}
     assert found == {(r, i): v for r in radii for i, v in plain_dbscan(rows, r, 4).items()}
     assert density.density_clusters(table.where("false"), "customer", ["x"], [1.0], 4).count() == 0
+
+
+def test_nearest_pairs_are_exact_far_from_the_origin():
+    rng = np.random.default_rng(2)
+    a = np.round(rng.normal(size=(40, 6)), 1) + 1e7
+    b = np.concatenate([a[:20], np.round(rng.normal(size=(60, 6)), 1) + 1e7])
+    names = rng.permutation(len(b))
+    left_out = np.arange(len(a))[:, None] == np.arange(len(b))
+    owner, other, far = blocks.nearest_pairs(a, b, left_out, names, 3)
+    every = blocks.distances(a, b)
+    every[left_out] = np.inf
+    expected = np.lexsort((np.broadcast_to(names, every.shape), every), axis=1)[:, :3]
+    assert np.array_equal(other.reshape(-1, 3), expected)
+    assert np.array_equal(far, np.take_along_axis(every, expected, 1).ravel()) and np.array_equal(owner, np.repeat(np.arange(40), 3))
