@@ -61,3 +61,17 @@ def test_nearest_pairs_are_exact_far_from_the_origin():
     expected = np.lexsort((np.broadcast_to(names, every.shape), every), axis=1)[:, :3]
     assert np.array_equal(other.reshape(-1, 3), expected)
     assert np.array_equal(far, np.take_along_axis(every, expected, 1).ravel()) and np.array_equal(owner, np.repeat(np.arange(40), 3))
+
+
+def test_neighbours_are_found_across_groups_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_POINTS", 20)
+    monkeypatch.setattr(blocks, "GROUP_BYTES", 500)
+    at = np.random.default_rng(5).integers(0, 12, (300, 2)).astype(float)
+    found = blocks.k_nearest(spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(at)], "id long, x double, y double"), "id", ["x", "y"], 3)
+    got = {(r["id"], r["rank"]): (r["neighbour_id"], r["distance"]) for r in found.collect()}
+    far = np.sqrt(((at[:, None] - at) ** 2).sum(axis=2))
+    want = {}
+    for i, row in enumerate(far):
+        nearest = sorted((d, j) for j, d in enumerate(row.tolist()) if j != i)[:3]
+        want |= {(i, n + 1): (j, d) for n, (d, j) in enumerate(nearest)}
+    assert got == want
