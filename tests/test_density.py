@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from accountscope.operators import blocks, density
@@ -75,3 +76,20 @@ def test_neighbours_are_found_across_groups_of_blocks(spark, monkeypatch):
         nearest = sorted((d, j) for j, d in enumerate(row.tolist()) if j != i)[:3]
         want |= {(i, n + 1): (j, d) for n, (d, j) in enumerate(nearest)}
     assert got == want
+
+
+def test_a_block_moves_once_for_each_group(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_POINTS", 10)
+    packed = blocks.pack_blocks(spark.createDataFrame(made_up_points(400, 3), "id long, x double, y double, z double"), "id", ["x", "y", "z"])
+    table = packed.table.select("block", "points")
+    met = packed.compare(table, table, lambda a, b: pa.table({"a": [a.num_rows], "b": [b.num_rows]}), "a long, b long").collect()
+    count = table.count()
+    assert count > blocks.SPREAD_GROUPS and sum(r.a for r in met) == sum(r.b for r in met) == count * blocks.SPREAD_GROUPS
+    assert sum(r.a * r.b for r in met) == count * count
+
+
+def test_clusters_reach_across_groups_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_POINTS", 12)
+    rows = [(f"c{i:03}", float(i % 90) / 2 + (40 if i % 90 > 60 else 0), float(i // 90)) for i in range(260)]
+    found = density.density_clusters(spark.createDataFrame(rows, "id string, x double, y double"), "id", ["x", "y"], [0.5, 1.2], 4).collect()
+    assert {(r.radius, r.id): (r.cluster, r.core) for r in found} == {(r, i): v for r in (0.5, 1.2) for i, v in plain_dbscan(rows, r, 4).items()}
